@@ -157,7 +157,8 @@ _CLEAN = """SELECT DISTINCT customer_id, NULLIF(customer_name, 'NULL') AS custom
 
 def _latest(src: str) -> str:
     return f"""SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, email DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, email DESC NULLS LAST, customer_name DESC NULLS LAST,
+             phone DESC NULLS LAST, country DESC NULLS LAST, signup_date DESC NULLS LAST) AS rn
   FROM {src} WHERE customer_id IS NOT NULL) WHERE rn = 1"""
 
 
@@ -197,7 +198,8 @@ SELECT md5(customer_id) AS customer_sk, *, {_SECOND} AS last_processed_at FROM s
 
 CUSTOMER_STATE_SQL = """
 SELECT customer_id, customer_name, email, phone, country, signup_date, updated_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, email DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, email DESC NULLS LAST, customer_name DESC NULLS LAST,
+             phone DESC NULLS LAST, country DESC NULLS LAST, signup_date DESC NULLS LAST) AS rn
   FROM customer_feed
   WHERE customer_id IS NOT NULL AND updated_at <= TIMESTAMPTZ '2026-02-15 00:00:00+00') WHERE rn = 1
 """

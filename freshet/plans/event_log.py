@@ -198,12 +198,16 @@ FROM app_events WHERE event_timestamp > (SELECT m FROM mark) - INTERVAL 10 MINUT
 DEDUPLICATED_APPEND_SQL = f"""
 WITH first_rows AS (SELECT * FROM app_events WHERE ingested_at < {_FIRST}),
 first_run AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn FROM first_rows)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, user_id NULLS FIRST,
+    event_name NULLS FIRST, event_timestamp NULLS FIRST, product_id NULLS FIRST, amount NULLS FIRST,
+    event_date NULLS FIRST) AS rn FROM first_rows)
   WHERE rn = 1),
 mark AS (SELECT max(event_timestamp) AS m FROM first_run),
 second_rows AS (SELECT * FROM app_events WHERE event_timestamp > (SELECT m FROM mark) - INTERVAL 10 MINUTE),
 second_run AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn FROM second_rows)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, user_id NULLS FIRST,
+    event_name NULLS FIRST, event_timestamp NULLS FIRST, product_id NULLS FIRST, amount NULLS FIRST,
+    event_date NULLS FIRST) AS rn FROM second_rows)
   WHERE rn = 1 AND event_id NOT IN (SELECT event_id FROM first_run))
 SELECT {_COLS}, {_FIRST} AS processed_at FROM first_run
 UNION ALL

@@ -313,7 +313,9 @@ CUSTOMER_DAILY_NULL_SAFE_SQL = _customer_final(
 
 _LATEST_LINE = """SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY sale_id, product_id
-    ORDER BY updated_at DESC, quantity DESC NULLS LAST, total_amount DESC NULLS LAST) AS rn
+    ORDER BY updated_at DESC, quantity DESC NULLS LAST, total_amount DESC NULLS LAST,
+             customer_id DESC NULLS LAST, sale_date DESC NULLS LAST, unit_price DESC NULLS LAST,
+             created_at DESC NULLS LAST) AS rn
   FROM lines WHERE {where}) WHERE rn = 1"""
 
 SALE_LINE_UPSERT_SQL = f"""

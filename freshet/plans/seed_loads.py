@@ -143,7 +143,9 @@ WITH loaded AS (SELECT * FROM ({SEED_PRODUCTS_SQL}) WHERE product_id IS NOT NULL
 latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY last_updated DESC NULLS LAST,
-                                 product_name DESC NULLS LAST, price DESC NULLS LAST) AS rn
+                                 product_name DESC NULLS LAST, price DESC NULLS LAST,
+                                 category DESC NULLS LAST, stock_quantity DESC NULLS LAST,
+                                 is_active DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM loaded)) WHERE rn = 1)
 SELECT {', '.join(PRODUCT_COLUMNS)} FROM products WHERE product_id NOT IN (SELECT product_id FROM latest)
 UNION ALL SELECT * FROM latest
