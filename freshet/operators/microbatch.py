@@ -149,8 +149,7 @@ def run_microbatch(spark: SparkSession, source: DataFrame, t: Target, b: Batchin
     tbl.recover(spark, t, hooks)
     fresh = full_refresh or not tbl.exists(spark, t)
     if fresh:
-        empty = transform(_windowed(source.limit(0), b))
-        tbl.full_refresh(spark, spark.createDataFrame([], empty.schema), t)
+        tbl.create_empty(spark, t, transform(_windowed(source.limit(0), b)).schema)
         log = spark.createDataFrame([], RUN_LOG_SCHEMA)
     else:
         log = read_run_log(spark, t)

@@ -12,11 +12,12 @@ rewrites only what it must:
 ``insert_overwrite``      replace the partitions present in the increment
 ========================  ===============================================
 
-Matching never shuffles the whole table.  The increment's keys are small
-next to the table, so when their count is under ``BROADCAST_ROWS`` they are
-broadcast and the table is only scanned (semi/anti joins on the key, with
-partition pruning where the key fixes the partition).  Larger increments
-fall back to shuffle joins, with adaptive execution splitting skewed keys.
+Matching never shuffles the whole table.  The increment is written once to
+the staging area, so the planner knows its size: when its keys fit under
+``spark.sql.autoBroadcastJoinThreshold`` they are broadcast and the table is
+only scanned (semi/anti joins on the key, with partition pruning to the
+affected partitions).  Larger increments fall back to sort-merge joins,
+which adaptive execution re-plans at runtime and splits on skewed keys.
 """
 
 from __future__ import annotations
@@ -30,18 +31,10 @@ from freshet.sources import table as tbl
 from freshet.sources.files import Files
 from freshet.sources.table import NO_HOOKS, RunHooks, Target
 
-# Increments with at most this many keys are broadcast when matched.
-BROADCAST_ROWS = 2_000_000
-
-
 class DuplicateKeyError(ValueError):
     """An increment holds a key more than once and no ordering picks one row."""
 
 
-def _keys_side(keys: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(keys) if n <= BROADCAST_ROWS else keys
-
-
 def _key_condition(left: DataFrame, right: DataFrame, key: list[str], null_safe: bool) -> Column:
     conds = [left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in key]
     out = conds[0]
@@ -121,10 +114,9 @@ def append_rows(spark: SparkSession, inc: DataFrame, t: Target, *, unique_key: l
     staged = _Increment(spark, inc, t)
     inc = staged.df
     keys = inc.select(*unique_key)
-    n = keys.count()
     old = tbl.read(spark, t).select(*unique_key)
-    seen = old.join(_keys_side(keys, n), unique_key, "left_semi")
-    tbl.append(spark, inc.join(F.broadcast(seen) if n <= BROADCAST_ROWS else seen, unique_key, "left_anti"), t, hooks)
+    seen = old.join(keys, unique_key, "left_semi")
+    tbl.append(spark, inc.join(seen, unique_key, "left_anti"), t, hooks)
     staged.done()
 
 
@@ -186,16 +178,14 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
 
     staged = _Increment(spark, inc, t)
     inc = staged.df
-    keys = inc.select(*key).distinct()
-    n = keys.count()
-    side = _keys_side(keys, n)
+    side = inc.select(*key).distinct()
     old = tbl.read(spark, t)
     part = tbl.stored_partition(spark, t)
 
     affected: list[str] = []
     if part:
         hit = old.join(side, _key_condition(old, side, key, null_safe), "left_semi")
-        affected = sorted(set(tbl.partition_values(inc, part)) | set(tbl.partition_values(hit, part)))
+        affected = tbl.partition_values(inc.select(part).unionByName(hit.select(part)), part)
         old = old.where(tbl.in_partitions(part, affected))
 
     untouched = old.join(side, _key_condition(old, side, key, null_safe), "left_anti")
@@ -205,7 +195,7 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
     for k in key:
         c = inc[k].eqNullSafe(prior[f"_o_{k}"]) if null_safe else inc[k] == prior[f"_o_{k}"]
         cond = c if cond is None else cond & c
-    joined = inc.join(prior if n > BROADCAST_ROWS else F.broadcast(prior), cond, "left")
+    joined = inc.join(prior, cond, "left")
     hit = F.col("_o_hit").isNotNull()
     if only_newer:
         newer = F.struct(*[inc[c] for c in only_newer]) > F.struct(*[F.col(f"_o_{c}") for c in only_newer])
@@ -242,17 +232,15 @@ def delete_insert(spark: SparkSession, inc: DataFrame, t: Target, key: list[str]
         return
     staged = _Increment(spark, inc, t)
     inc = staged.df
-    keys = inc.select(*key).where(_all_present(key)).distinct()
-    n = keys.count()
-    side = _keys_side(keys, n)
+    side = inc.select(*key).where(_all_present(key)).distinct()
     old = tbl.read(spark, t)
     part = tbl.stored_partition(spark, t)
     affected: list[str] = []
     if part:
-        affected = set(tbl.partition_values(inc, part))
+        touched = inc.select(part)
         if part not in key:
-            affected |= set(tbl.partition_values(old.join(side, key, "left_semi"), part))
-        affected = sorted(affected)
+            touched = touched.unionByName(old.join(side, key, "left_semi").select(part))
+        affected = tbl.partition_values(touched, part)
         old = old.where(tbl.in_partitions(part, affected))
     content = old.join(side, key, "left_anti").unionByName(inc)
     tbl.replace(spark, content, t, affected, hooks, publish_chunk)
@@ -279,7 +267,7 @@ def replace_where(spark: SparkSession, inc: DataFrame, t: Target, predicate: Col
     part = tbl.stored_partition(spark, t)
     affected: list[str] = []
     if part:
-        affected = sorted(set(tbl.partition_values(old.where(inside), part)) | set(tbl.partition_values(inc, part)))
+        affected = tbl.partition_values(old.where(inside).select(part).unionByName(inc.select(part)), part)
         old = old.where(tbl.in_partitions(part, affected))
     content = old.where(~inside).unionByName(inc)
     tbl.replace(spark, content, t, affected, hooks)

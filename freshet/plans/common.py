@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.select import ts_literal
-from freshet.session import scratch_path, use_utc
+from freshet.session import configure, scratch_path
 from freshet.sources.table import Target
 
 # The demonstration schedule: a first run at the end of March, an incremental
@@ -31,8 +31,8 @@ def stamp(as_of: dt.datetime) -> Column:
 
 def prepare(spark: SparkSession, name: str, partition_by: str | None = None,
             cluster_by: tuple[str, ...] = ()) -> Target:
-    """Pin the session to UTC and give a job a new table location."""
-    use_utc(spark)
+    """Configure the session and give a job a new table location."""
+    configure(spark)
     return Target(scratch_path(spark, name), partition_by, cluster_by)
 
 

@@ -3,7 +3,11 @@
 Event times are stored as UTC instants and every date or hour boundary is
 taken in UTC, so jobs pin the session time zone.  Timestamps are written as
 ``TIMESTAMP_MICROS``: with Spark's default INT96 encoding the Parquet reader
-cannot skip row groups on time filters.
+cannot skip row groups on time filters.  Adaptive execution may coalesce a
+small shuffle into a single task; incremental runs often write a small
+result into many partitions (hourly windows), so the smallest coalesced
+partition is lowered to keep one task per core writing files.  Large
+shuffles are still sized by ``advisoryPartitionSizeInBytes``.
 """
 
 from __future__ import annotations
@@ -14,10 +18,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session to UTC and to Parquet timestamps with usable statistics."""
+def configure(spark: SparkSession) -> None:
+    """Pin the session to UTC, Parquet timestamps with statistics, and parallel small writes."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -306,6 +306,20 @@ def full_refresh(spark: SparkSession, df: DataFrame, t: Target) -> None:
     save_schema(spark, t, df.schema, t.partition_by)
 
 
+def create_empty(spark: SparkSession, t: Target, schema: StructType) -> None:
+    """Create (or reset to) an empty table with ``schema``.
+
+    An existing table is emptied by an overwrite with no rows; a new one
+    needs only its folder and schema file.
+    """
+    _supersede_leftovers(spark, t)
+    fs = Files(spark, t.root)
+    if fs.exists(t.root) and exists(spark, t):
+        _write(spark.createDataFrame([], schema), t.partition_by, t.cluster_by, "overwrite", t.root)
+    fs.mkdirs(t.root)
+    save_schema(spark, t, schema, t.partition_by)
+
+
 def append(spark: SparkSession, inc: DataFrame, t: Target, hooks: RunHooks = NO_HOOKS) -> None:
     """Add rows to an existing table through a staged, repeatable publish."""
     part = stored_partition(spark, t)

@@ -69,7 +69,8 @@ def test_append_rejects_changed_schema(spark, small):
     src = ev.load(spark, small, "app_events")
     ev.append_events(spark, src, t, ev.FIRST_RUN, full=True)
     with pytest.raises(SchemaChangeError, match="ingested_at"):
-        append_rows(spark, ev.log_rows(src, ev.SECOND_RUN).withColumn("ingested_at", src["ingested_at"]), t)
+        extra = src.select(*ev.EVENT_COLUMNS, ev.stamp(ev.SECOND_RUN).alias("processed_at"), "ingested_at")
+        append_rows(spark, extra, t)
 
 
 def test_clustered_files_are_sorted_ranges(spark, small):

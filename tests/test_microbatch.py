@@ -53,7 +53,7 @@ def test_failed_window_is_logged_and_writes_nothing(spark, small):
 
 def test_emptied_window_is_cleared(spark):
     # Made-up rows: one event moves out of its window between runs.
-    b = Batching("ts", "batch_day", "day", dt.datetime(2026, 1, 1), lookback=1)
+    b = Batching("ts", "batch_day", "day", dt.datetime(2026, 1, 1), lookback=2)
     t = mb.prepare(spark, "emptied", "batch_day")
     schema = "id string, ts timestamp"
     one = spark.createDataFrame([("a", dt.datetime(2026, 1, 2, 5))], schema)
