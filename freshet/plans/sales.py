@@ -71,14 +71,15 @@ def updated_before(src: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def summary_run(spark: SparkSession, sales: DataFrame, t: Target, as_of: dt.datetime, *, full: bool = False,
-                by_range: bool = False, days: int = SUMMARY_DAYS, hooks: RunHooks = NO_HOOKS,
-                publish_chunk: int | None = None) -> None:
+                by_range: bool = False, by_merge: bool = False, days: int = SUMMARY_DAYS,
+                hooks: RunHooks = NO_HOOKS, publish_chunk: int | None = None) -> None:
     """One run of the daily summary over the sales visible at ``as_of``.
 
     Incremental runs recompute dates on or after ``as_of``'s date minus
     ``days``.  By default they delete+insert those dates; ``by_range``
     instead clears the whole date range up to ``as_of``'s date, so a date
-    that lost all its lines disappears too.
+    that lost all its lines disappears too; ``by_merge`` upserts the
+    recomputed dates on ``sale_date``.
     """
     if full or not tbl.exists(spark, t):
         full_refresh(spark, daily_summary(sales, as_of), t)
@@ -87,6 +88,9 @@ def summary_run(spark: SparkSession, sales: DataFrame, t: Target, as_of: dt.date
     if by_range:
         in_range = F.col("sale_date").between(day(first), day(as_of))
         replace_where(spark, daily_summary(sales.where(in_range), as_of), t, in_range, hooks=hooks)
+    elif by_merge:
+        inc = daily_summary(trailing_days(sales, "sale_date", days, as_of), as_of)
+        merge(spark, inc, t, ["sale_date"], hooks=hooks, publish_chunk=publish_chunk)
     else:
         inc = daily_summary(trailing_days(sales, "sale_date", days, as_of), as_of)
         delete_insert(spark, inc, t, ["sale_date"], hooks=hooks, publish_chunk=publish_chunk)
@@ -141,6 +145,11 @@ def sales_daily(spark: SparkSession, folder: str) -> DataFrame:
     return tbl.read(spark, _summary_two_runs(spark, folder, "sales_daily"))
 
 
+def sales_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary whose incremental run merges the recomputed dates on sale_date."""
+    return tbl.read(spark, _summary_two_runs(spark, folder, "sales_daily_merge", by_merge=True))
+
+
 def sales_daily_replace_where(spark: SparkSession, folder: str) -> DataFrame:
     """Daily summary whose incremental run clears a whole date range first."""
     return tbl.read(spark, _summary_two_runs(spark, folder, "sales_daily_replace_where", by_range=True))

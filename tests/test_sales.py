@@ -10,6 +10,7 @@ from oracle import assert_matches
 
 @pytest.mark.parametrize("job, sql", [
     (sa.sales_daily, sa.SALES_DAILY_SQL),
+    (sa.sales_daily_merge, sa.SALES_DAILY_SQL),
     (sa.sales_daily_replace_where, sa.SALES_REPLACE_RANGE_SQL),
     (sa.sales_daily_by_customer, sa.CUSTOMER_DAILY_SQL),
     (sa.sales_customer_day_merge, sa.CUSTOMER_DAILY_NULL_SAFE_SQL),
