@@ -57,7 +57,7 @@ def compact(spark: SparkSession, t: Target, choose: Callable[[str], bool], *, ta
         rows.repartition(F.col(part), spread)
         .sortWithinPartitions(part, *t.cluster_by)
     )
-    tbl.replace(spark, content, t, sorted(plan), hooks, laid_out=True)
+    tbl.replace(spark, content, t, sorted(plan), hooks, laid_out=True, keeps_rows=True)
     return plan
 
 

@@ -125,7 +125,7 @@ def _append_with_drift(spark: SparkSession, inc: DataFrame, t: Target, policy: s
     part = tbl.stored_partition(spark, t)
     if policy == "append_new_columns":
         schema = sch.widened(stored, inc.schema)
-        tbl.save_schema(spark, t, schema, part)
+        tbl.save_schema(spark, t, schema, part, tbl.describe(spark, t).get("marks"))
         tbl.append(spark, sch.conform(inc, schema), t, hooks)
         return
     schema = sch.synced(stored, inc.schema)

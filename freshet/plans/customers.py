@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from freshet.functions.keys import surrogate_key
 from freshet.functions.values import null_text
 from freshet.operators.history import changes, state_as_of
-from freshet.operators.select import after_high_water, high_water_mark, latest_per_key, ts_literal
+from freshet.operators.select import after_high_water, latest_per_key, ts_literal
 from freshet.operators.strategies import full_refresh, merge
 from freshet.plans.common import FIRST_RUN, SECOND_RUN, prepare, stamp
 from freshet.sources import table as tbl
@@ -73,7 +73,7 @@ def upsert_run(spark: SparkSession, feed: DataFrame, t: Target, as_of: dt.dateti
         rows = rows.withColumn("last_processed_at", stamp(as_of))
         full_refresh(spark, with_key(rows) if hashed else rows, t)
         return
-    mark = high_water_mark(tbl.read(spark, t), "updated_at")
+    mark = tbl.high_water_mark(spark, t, "updated_at")
     picked = after_high_water(versions.where(F.col("customer_id").isNotNull()), "updated_at", mark,
                               buffer_minutes=buffer_minutes, default=EPOCH if hashed else None)
     inc = picked.withColumn("last_processed_at", stamp(as_of))

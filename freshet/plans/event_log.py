@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators import maintenance
-from freshet.operators.select import after_high_water, arrived_before, earliest_per_key, high_water_mark, trailing_days
+from freshet.operators.select import after_high_water, arrived_before, earliest_per_key, trailing_days
 from freshet.operators.strategies import append_rows, full_refresh, insert_overwrite
 from freshet.plans.common import FIRST_RUN, SECOND_RUN, prepare, stamp
 from freshet.sources import table as tbl
@@ -51,7 +51,7 @@ def append_events(spark: SparkSession, source: DataFrame, t: Target, as_of: dt.d
     """
     rows = source
     if not full and tbl.exists(spark, t):
-        mark = high_water_mark(tbl.read(spark, t), "event_timestamp")
+        mark = tbl.high_water_mark(spark, t, "event_timestamp")
         rows = after_high_water(source, "event_timestamp", mark, buffer_minutes=BUFFER_MINUTES)
     if unique:
         rows = earliest_per_key(rows.select(*EVENT_COLUMNS, "ingested_at"), ["event_id"], ["ingested_at"])

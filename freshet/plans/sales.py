@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.keys import surrogate_key
 from freshet.functions.values import mean_over_present, money_sum
-from freshet.operators.select import after_high_water, high_water_mark, latest_per_key, trailing_days, ts_literal
+from freshet.operators.select import after_high_water, latest_per_key, trailing_days, ts_literal
 from freshet.operators.strategies import delete_insert, full_refresh, merge, replace_where
 from freshet.plans.common import FIRST_RUN, SECOND_RUN, day, prepare, stamp
 from freshet.sources import table as tbl
@@ -119,7 +119,7 @@ def line_run(spark: SparkSession, sales: DataFrame, t: Target, *, full: bool = F
     if full or not tbl.exists(spark, t):
         full_refresh(spark, latest_per_key(sales.select(*SALE_COLUMNS), ["sale_id", "product_id"], LINE_ORDER), t)
         return
-    mark = high_water_mark(tbl.read(spark, t), "updated_at")
+    mark = tbl.high_water_mark(spark, t, "updated_at")
     inc = after_high_water(sales.select(*SALE_COLUMNS), "updated_at", mark)
     merge(spark, inc, t, ["sale_id", "product_id"], order_by=LINE_ORDER)
 

@@ -103,11 +103,40 @@ def stored_partition(spark: SparkSession, t: Target) -> str | None:
     return describe(spark, t).get("partition_by")
 
 
-def save_schema(spark: SparkSession, t: Target, schema: StructType, partition_by: str | None) -> None:
-    body = {"schema": schema.jsonValue(), "partition_by": partition_by}
+def save_schema(spark: SparkSession, t: Target, schema: StructType, partition_by: str | None,
+                marks: dict | None = None) -> None:
+    """Write the table's metadata; ``marks`` are tracked column maxima (see ``high_water_mark``)."""
+    body = {"schema": schema.jsonValue(), "partition_by": partition_by, "marks": marks or {}}
     Files(spark, t.root).write_text(f"{t.root}/{TABLE_FILE}", json.dumps(body))
 
 
+def high_water_mark(spark: SparkSession, t: Target, col: str) -> str | None:
+    """Largest value of ``col`` in the table, as exact text (None when empty).
+
+    The first call scans the column and records the result in the table's
+    metadata; appends then advance it from their own staged rows, so later
+    runs read it without scanning the table.  Any write that can remove or
+    change rows drops the recorded marks.
+    """
+    meta = describe(spark, t)
+    marks = meta.get("marks", {})
+    if col in marks:
+        return marks[col]
+    value = read(spark, t).agg(F.max(col).cast("string").alias("m")).first()["m"]
+    save_schema(spark, t, StructType.fromJson(meta["schema"]), meta.get("partition_by"), {**marks, col: value})
+    return value
+
+
+def _advanced_marks(spark: SparkSession, marks: dict, staged: DataFrame) -> dict:
+    """Tracked marks moved up to the maxima of newly appended rows."""
+    if not marks:
+        return {}
+    aggs = [F.greatest(F.max(c), F.lit(v).cast(staged.schema[c].dataType)).cast("string").alias(c)
+            if v is not None else F.max(c).cast("string").alias(c) for c, v in marks.items()]
+    row = staged.agg(*aggs).first()
+    return {c: row[c] for c in marks}
+
+
 def read(spark: SparkSession, t: Target) -> DataFrame:
     """The table's rows with its declared column names, types and order."""
     schema = stored_schema(spark, t)
@@ -217,7 +246,7 @@ def _supersede_leftovers(spark: SparkSession, t: Target) -> None:
 
 def _stage(spark: SparkSession, t: Target, run_dir: str, run_id: str, content: DataFrame, kind: str,
            partition_by: str | None, affected: list[str], hooks: RunHooks,
-           chunk: int | None = None, shuffle: bool = True) -> dict:
+           chunk: int | None = None, shuffle: bool = True, keeps_rows: bool = False) -> dict:
     data = f"{run_dir}/data"
     _write(content, partition_by, t.cluster_by, "overwrite", data, shuffle=shuffle)
     hooks.after_staging(t, run_id)
@@ -227,6 +256,11 @@ def _stage(spark: SparkSession, t: Target, run_dir: str, run_id: str, content: D
         for d in fs.list(data):
             if d.is_dir and "=" in d.name:
                 staged.append(unquote(d.name.split("=", 1)[1]))
+    marks = {}
+    if keeps_rows or kind == "append":
+        marks = describe(spark, t).get("marks", {})
+    if kind == "append" and marks:
+        marks = _advanced_marks(spark, marks, read_parquet(spark, data, content.schema))
     manifest = {
         "run_id": run_id,
         "kind": kind,
@@ -235,6 +269,7 @@ def _stage(spark: SparkSession, t: Target, run_dir: str, run_id: str, content: D
         "staged": sorted(staged),
         "emptied": sorted(set(affected) - set(staged)),
         "chunk": chunk,
+        "marks": marks,
     }
     fs.write_text(f"{run_dir}/{MANIFEST}", json.dumps(manifest))
     return manifest
@@ -269,7 +304,7 @@ def _publish(spark: SparkSession, t: Target, run_dir: str, manifest: dict, hooks
                 _write(rows, part, t.cluster_by, "overwrite", t.root, dynamic=True, shuffle=False)
             hooks.after_publish_chunk(t, manifest["run_id"], i + 1, len(groups))
         _clear_partitions(spark, t, part, schema, manifest["emptied"])
-    save_schema(spark, t, schema, part)
+    save_schema(spark, t, schema, part, manifest.get("marks"))
     fs.write_text(f"{run_dir}/{PUBLISHED}", json.dumps({"published": True}))
     if own:
         fs.remove_own(run_dir)
@@ -329,17 +364,20 @@ def append(spark: SparkSession, inc: DataFrame, t: Target, hooks: RunHooks = NO_
 
 
 def replace(spark: SparkSession, content: DataFrame, t: Target, affected: list[str],
-            hooks: RunHooks = NO_HOOKS, chunk: int | None = None, laid_out: bool = False) -> None:
+            hooks: RunHooks = NO_HOOKS, chunk: int | None = None, laid_out: bool = False,
+            keeps_rows: bool = False) -> None:
     """Make ``content`` the full new contents of the ``affected`` partitions.
 
     Affected partitions that get no rows are cleared; all other partitions
     keep their files.  An unpartitioned table is rewritten whole.
+    ``keeps_rows`` declares that the same rows come back (compaction), so
+    tracked marks stay valid.
     """
     part = stored_partition(spark, t)
     run_id, run_dir = _new_run(t)
     kind = "replace" if part else "rewrite"
     manifest = _stage(spark, t, run_dir, run_id, content, kind, part, affected, hooks, chunk,
-                      shuffle=not laid_out)
+                      shuffle=not laid_out, keeps_rows=keeps_rows)
     _publish(spark, t, run_dir, manifest, hooks, own=True)
 
 
@@ -357,9 +395,12 @@ def overwrite_partitions(spark: SparkSession, inc: DataFrame, t: Target) -> None
     The increment is recomputed from the source on a rerun, so this needs no
     staging: repeating it gives the same table.
     """
-    part = stored_partition(spark, t)
+    meta = describe(spark, t)
+    part = meta.get("partition_by")
     if not part:
         raise ValueError(f"refusing to overwrite partitions of unpartitioned table {t.root}")
+    if meta.get("marks"):
+        save_schema(spark, t, StructType.fromJson(meta["schema"]), part)
     _write(inc, part, t.cluster_by, "overwrite", t.root, dynamic=True)
 
 

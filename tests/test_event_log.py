@@ -112,3 +112,17 @@ def test_column_stats_shape(spark, small):
         assert r["null_count"] == log.where(log[c].isNull()).count()
         exact = log.select(c).where(log[c].isNotNull()).distinct().count()
         assert abs(r["distinct_count"] - exact) <= 0.05 * exact + 1
+
+
+def test_tracked_mark_follows_appends(spark, small):
+    from pyspark.sql import functions as F
+    t = ev.event_log_target(spark, "marks")
+    src = ev.load(spark, small, "app_events")
+    ev.append_events(spark, ev.arrived_before(src, "ingested_at", ev.FIRST_RUN), t, ev.FIRST_RUN, full=True)
+    assert tbl.describe(spark, t)["marks"] == {}
+    ev.append_events(spark, src, t, ev.SECOND_RUN)
+    ev.append_events(spark, src, t, ev.SECOND_RUN)
+    actual = tbl.read(spark, t).agg(F.max("event_timestamp").cast("string")).first()[0]
+    assert tbl.describe(spark, t)["marks"]["event_timestamp"] == actual
+    ev.overwrite_events(spark, src, t, ev.SECOND_RUN)
+    assert tbl.describe(spark, t)["marks"] == {}
