@@ -92,7 +92,7 @@ class _Increment:
 def append_rows(spark: SparkSession, inc: DataFrame, t: Target, *, unique_key: list[str] | None = None,
                 keep_first_by: list[str] | None = None, deduplicated: bool = False,
                 on_schema_change: str = "fail", hooks: RunHooks = NO_HOOKS) -> None:
-    """Append the increment (W1), or only rows with unseen keys (W2).
+    """Append the increment as it is, or only rows with unseen keys.
 
     With ``unique_key`` the increment keeps one row per key (the least by
     ``keep_first_by``, unless the caller already ``deduplicated`` it) and
@@ -144,7 +144,7 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
           order_by: list[str] | None = None, null_safe: bool = False,
           only_newer: list[str] | None = None, on_schema_change: str = "fail",
           hooks: RunHooks = NO_HOOKS, publish_chunk: int | None = None) -> None:
-    """Type-1 upsert on ``key`` (W3-W7).
+    """Type-1 upsert on ``key``.
 
     Matched rows take ``update_columns`` from the increment (all columns when
     neither list is given, all but ``exclude_columns`` for the complement
@@ -220,7 +220,7 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
 def delete_insert(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
                   on_schema_change: str = "fail", hooks: RunHooks = NO_HOOKS,
                   publish_chunk: int | None = None) -> None:
-    """Delete rows whose ``key`` equals an increment key, then insert (W8-W10).
+    """Delete rows whose ``key`` equals an increment key, then insert.
 
     Equality is ordinary: a null in any key part never matches, so such rows
     stay.  Keys need not be unique, so this also replaces whole groups.  Only
@@ -249,7 +249,7 @@ def delete_insert(spark: SparkSession, inc: DataFrame, t: Target, key: list[str]
 
 def replace_where(spark: SparkSession, inc: DataFrame, t: Target, predicate: Column, *,
                   on_schema_change: str = "fail", hooks: RunHooks = NO_HOOKS) -> None:
-    """Delete every row matching ``predicate``, then insert the increment (W11).
+    """Delete every row matching ``predicate``, then insert the increment.
 
     Unlike ``delete_insert`` this also clears groups missing from the new
     result.  Increment rows outside the predicate are rejected.
@@ -275,7 +275,7 @@ def replace_where(spark: SparkSession, inc: DataFrame, t: Target, predicate: Col
 
 
 def insert_overwrite(spark: SparkSession, inc: DataFrame, t: Target, *, on_schema_change: str = "fail") -> None:
-    """Replace exactly the partitions present in the increment (W12)."""
+    """Replace exactly the partitions present in the increment."""
     if not t.partition_by:
         raise ValueError("insert_overwrite needs a partitioned target")
     inc, existed = _prepare(spark, inc, t, on_schema_change)
@@ -286,5 +286,5 @@ def insert_overwrite(spark: SparkSession, inc: DataFrame, t: Target, *, on_schem
 
 
 def full_refresh(spark: SparkSession, df: DataFrame, t: Target) -> None:
-    """Create or replace the whole table (S5), whatever it held before."""
+    """Create or replace the whole table, whatever it held before."""
     tbl.full_refresh(spark, df, t)

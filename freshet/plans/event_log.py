@@ -123,10 +123,13 @@ def event_log_append_missed(spark: SparkSession, folder: str) -> DataFrame:
     t = _two_runs(spark, folder, event_log_target(spark, "event_log_append_missed"))
     src = load(spark, folder, "app_events")
     loaded = tbl.read(spark, t).select("event_id").distinct()
-    missed = src.join(loaded, "event_id", "left_anti").groupBy("event_id").agg(
+    # Collapse the source to one row per id first: both sides are then hash
+    # partitioned on event_id and the anti-join needs no further shuffle.
+    per_id = src.groupBy("event_id").agg(
         F.max("event_timestamp").alias("event_timestamp"),
         F.min("ingested_at").alias("first_ingested_at"),
     )
+    missed = per_id.join(loaded, "event_id", "left_anti")
     return missed.withColumn(
         "reason", F.when(F.col("event_timestamp").isNull(), F.lit("null_time")).otherwise(F.lit("late"))
     )
