@@ -224,12 +224,17 @@ def delete_insert(spark: SparkSession, inc: DataFrame, t: Target, key: list[str]
 
     Equality is ordinary: a null in any key part never matches, so such rows
     stay.  Keys need not be unique, so this also replaces whole groups.  Only
-    partitions holding increment rows or matched rows are rewritten.
+    partitions holding increment rows or matched rows are rewritten; when
+    the key is the partition column those partitions are replaced whole by
+    the increment without reading their old rows.
     """
     inc, existed = _prepare(spark, inc, t, on_schema_change)
     if not existed:
         tbl.full_refresh(spark, inc, t)
         return
+    if list(key) == [tbl.stored_partition(spark, t)]:
+        tbl.replace_by_partition_key(spark, inc, t, hooks, publish_chunk)
+        return
     staged = _Increment(spark, inc, t)
     inc = staged.df
     side = inc.select(*key).where(_all_present(key)).distinct()

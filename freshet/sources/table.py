@@ -244,18 +244,21 @@ def _supersede_leftovers(spark: SparkSession, t: Target) -> None:
         fs.write_text(f"{run_dir}/{PUBLISHED}", json.dumps({"superseded": True}))
 
 
+def _staged_partitions(fs: Files, data: str) -> list[str]:
+    return sorted(unquote(d.name.split("=", 1)[1]) for d in fs.list(data) if d.is_dir and "=" in d.name)
+
+
 def _stage(spark: SparkSession, t: Target, run_dir: str, run_id: str, content: DataFrame, kind: str,
            partition_by: str | None, affected: list[str], hooks: RunHooks,
-           chunk: int | None = None, shuffle: bool = True, keeps_rows: bool = False) -> dict:
+           chunk: int | None = None, shuffle: bool = True, keeps_rows: bool = False,
+           complete=None) -> dict:
     data = f"{run_dir}/data"
     _write(content, partition_by, t.cluster_by, "overwrite", data, shuffle=shuffle)
-    hooks.after_staging(t, run_id)
     fs = Files(spark, run_dir)
-    staged = []
-    if partition_by:
-        for d in fs.list(data):
-            if d.is_dir and "=" in d.name:
-                staged.append(unquote(d.name.split("=", 1)[1]))
+    if complete is not None:
+        complete(data, _staged_partitions(fs, data) if partition_by else [])
+    hooks.after_staging(t, run_id)
+    staged = _staged_partitions(fs, data) if partition_by else []
     marks = {}
     if keeps_rows or kind == "append":
         marks = describe(spark, t).get("marks", {})
@@ -381,6 +384,28 @@ def replace(spark: SparkSession, content: DataFrame, t: Target, affected: list[s
     _publish(spark, t, run_dir, manifest, hooks, own=True)
 
 
+def replace_by_partition_key(spark: SparkSession, inc: DataFrame, t: Target, hooks: RunHooks = NO_HOOKS,
+                             chunk: int | None = None) -> None:
+    """Delete+insert keyed on the partition column itself.
+
+    Every old row of a partition that receives increment rows has a key in
+    the increment, so those partitions are replaced whole by the increment,
+    staged directly without reading the old rows.  The null partition is the
+    exception: a null key never matches, so its old rows are staged again
+    beside the new ones.
+    """
+    part = stored_partition(spark, t)
+    run_id, run_dir = _new_run(t)
+
+    def keep_null_keys(data: str, staged: list[str]) -> None:
+        if NULL_PARTITION in staged:
+            kept = read(spark, t).where(F.col(part).isNull())
+            _write(kept, part, t.cluster_by, "append", data)
+
+    manifest = _stage(spark, t, run_dir, run_id, inc, "replace", part, [], hooks, chunk, complete=keep_null_keys)
+    _publish(spark, t, run_dir, manifest, hooks, own=True)
+
+
 def rewrite(spark: SparkSession, content: DataFrame, t: Target, partition_by: str | None,
             hooks: RunHooks = NO_HOOKS) -> None:
     """Replace the whole table, which ``content`` may read, through staging."""

@@ -116,3 +116,13 @@ def test_unique_append_adds_only_unseen_keys(spark, old, new):
 def test_partition_values_keep_their_text(spark):
     t = _target(spark, "leading_zero", [("a", "007", 1)])
     assert tbl.read(spark, t).collect()[0]["p"] == "007"
+
+
+@SETTINGS
+@given(old=table_rows, new=table_rows)
+def test_delete_insert_on_partition_key_matches_model(spark, old, new):
+    t = _target(spark, "prop_delete_insert_part", old)
+    delete_insert(spark, spark.createDataFrame(new, SCHEMA), t, ["p"])
+    keys = {r[1] for r in new if r[1] is not None}
+    want = Counter([r for r in old if r[1] is None or r[1] not in keys] + new)
+    assert _bag(spark, t) == want
