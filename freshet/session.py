@@ -7,7 +7,10 @@ cannot skip row groups on time filters.  Adaptive execution may coalesce a
 small shuffle into a single task; incremental runs often write a small
 result into many partitions (hourly windows), so the smallest coalesced
 partition is lowered to keep one task per core writing files.  Large
-shuffles are still sized by ``advisoryPartitionSizeInBytes``.
+shuffles are still sized by ``advisoryPartitionSizeInBytes``.  Tables with
+thousands of partition folders (hourly windows) are listed by a Spark job;
+its task count is capped near the session's parallelism instead of one
+task per folder.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
+    listing = max(16, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listing))
 
 
 def shared_root(spark: SparkSession) -> str:
