@@ -162,7 +162,7 @@ def _latest(src: str) -> str:
   FROM {src} WHERE customer_id IS NOT NULL) WHERE rn = 1"""
 
 
-def _upsert_sql(buffer: str, default_mark: str | None) -> str:
+def upsert_steps_sql(buffer: str, default_mark: str | None) -> str:
     mark = "(SELECT max(updated_at) FROM first_run)"
     if default_mark:
         mark = f"coalesce({mark}, {default_mark})"
@@ -176,7 +176,7 @@ second_sel AS (SELECT * FROM named WHERE customer_id IS NOT NULL AND updated_at
 second_run AS ({_latest("second_sel")})"""
 
 
-CUSTOMER_UPSERT_SQL = _upsert_sql("", None) + f"""
+CUSTOMER_UPSERT_SQL = upsert_steps_sql("", None) + f"""
 SELECT * FROM first_run WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM second_run)
 UNION ALL
 SELECT n.customer_id, n.customer_name, n.email, n.phone, n.country,
@@ -189,7 +189,7 @@ FROM second_run n LEFT JOIN first_run o ON o.customer_id = n.customer_id
 BUFFERED_CUSTOMER_UPSERT_SQL = CUSTOMER_UPSERT_SQL.replace(
     "(SELECT max(updated_at) FROM first_run)", "(SELECT max(updated_at) FROM first_run) - INTERVAL 10 MINUTE")
 
-HASHED_CUSTOMER_UPSERT_SQL = _upsert_sql("", "TIMESTAMPTZ '1970-01-01 00:00:00+00'") + f"""
+HASHED_CUSTOMER_UPSERT_SQL = upsert_steps_sql("", "TIMESTAMPTZ '1970-01-01 00:00:00+00'") + f"""
 SELECT md5(customer_id) AS customer_sk, * FROM first_run
 WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM second_run)
 UNION ALL

@@ -141,3 +141,75 @@ def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     built = build(spark, folder, [m for m in MODELS if m.name in TESTS], root)
     checks_report(spark, built).write.mode("overwrite").parquet(f"{root}/_tests")
     return spark.read.parquet(f"{root}/_tests")
+
+
+# --------------------------------------------------------------------------
+# The test report stated in SQL over the raw tables (DuckDB), from the
+# statements of each tested table's final contents.
+
+def _table_sql() -> dict[str, str]:
+    return {
+        "event_log_append": event_log.BUFFERED_APPEND_SQL,
+        "customer_upsert": customers.CUSTOMER_UPSERT_SQL,
+        "customer_upsert_hashed": customers.HASHED_CUSTOMER_UPSERT_SQL,
+        "sales_daily": sales.SALES_DAILY_SQL,
+        "event_log_overwrite": event_log.PARTITION_OVERWRITE_SQL,
+        "event_funnel_daily": activity.DAILY_FUNNEL_SQL,
+        "event_log_microbatch": microbatch_log.DAILY_WINDOWS_SQL,
+    }
+
+
+def _check_sql(model: str, check: Check, body: str) -> str:
+    if check.test == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {check.column} FROM ({body}) WHERE {check.column} IS NOT NULL "
+                    f"GROUP BY {check.column} HAVING count(*) > 1))")
+    else:
+        failures = f"(SELECT count(*) FROM ({body}) WHERE {check.column} IS NULL)"
+    return (f"SELECT '{model}' AS model_name, '{check.column}' AS column_name, '{check.test}' AS test_name, "
+            f"CAST({failures} AS BIGINT) AS failures")
+
+
+MODEL_TESTS_SQL = "SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    _check_sql(model, check, _table_sql()[model]) for model, checks in TESTS.items() for check in checks
+) + "\n)"
+
+_FIRST = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"
+_ARRIVED = f"SELECT * FROM app_events WHERE ingested_at < {_FIRST}"
+
+
+def _first_run_sql() -> dict[str, str]:
+    sales_then = f"SELECT * FROM sales_detail WHERE updated_at < {_FIRST}"
+    first_customers = customers.upsert_steps_sql("", None) + "\nSELECT * FROM first_run"
+    return {
+        "event_log_append": _ARRIVED,
+        "customer_upsert": first_customers,
+        "customer_upsert_hashed": first_customers,
+        "sales_daily": f"SELECT DISTINCT sale_date FROM ({sales_then})",
+        "sales_daily_by_customer": f"SELECT DISTINCT sale_date, customer_id FROM ({sales_then})",
+        "event_log_overwrite": _ARRIVED,
+        "user_activity_overwrite": f"SELECT DISTINCT event_date, user_id, event_name FROM ({_ARRIVED})",
+        "user_activity_replace": f"SELECT DISTINCT event_date, user_id, event_name FROM ({_ARRIVED})",
+        "event_funnel_daily": f"SELECT DISTINCT event_date FROM ({_ARRIVED})",
+        "event_log_microbatch": (f"SELECT * FROM ({_ARRIVED}) WHERE event_timestamp >= TIMESTAMPTZ "
+                                 "'2026-01-01 00:00:00+00' AND event_timestamp < TIMESTAMPTZ '2026-03-31 00:00:00+00'"),
+        "event_log_maintained": _ARRIVED,
+        "event_log_clustered": _ARRIVED,
+    }
+
+
+def _second_run_sql() -> dict[str, str]:
+    return {
+        **_table_sql(),
+        "sales_daily_by_customer": sales.CUSTOMER_DAILY_SQL,
+        "user_activity_overwrite": activity.USER_ACTIVITY_SQL,
+        "user_activity_replace": activity.USER_ACTIVITY_SQL,
+        "event_log_maintained": event_log.BUFFERED_APPEND_SQL,
+        "event_log_clustered": event_log.BUFFERED_APPEND_SQL,
+    }
+
+
+ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m.name}' AS model_name, (SELECT count(*) FROM ({_first_run_sql()[m.name]})) AS rows_run_1, "
+    f"(SELECT count(*) FROM ({_second_run_sql()[m.name]})) AS rows_run_2"
+    for m in MODELS
+)

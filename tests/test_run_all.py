@@ -1,11 +1,13 @@
 """Building every maintained table, and the declared tests over them."""
 
 from freshet.plans import activity, customers, event_log, microbatch_log, run_all, sales
-from oracle import duck_rows
+from oracle import assert_matches, duck_rows
 
 
 def test_model_tests_report_twenty_tests(spark, small):
-    rows = run_all.model_tests(spark, small).collect()
+    report = run_all.model_tests(spark, small)
+    assert_matches(report, small, run_all.MODEL_TESTS_SQL)
+    rows = report.collect()
     assert len(rows) == 20
     assert all(r["passed"] == (r["failures"] == 0) for r in rows)
     by = {(r["model_name"], r["column_name"], r["test_name"]): r["failures"] for r in rows}
@@ -15,7 +17,9 @@ def test_model_tests_report_twenty_tests(spark, small):
 
 
 def test_run_all_counts_match_each_job(spark, small):
-    counts = {r["model_name"]: (r["rows_run_1"], r["rows_run_2"]) for r in run_all.incremental_run_all(spark, small).collect()}
+    result = run_all.incremental_run_all(spark, small)
+    assert_matches(result, small, run_all.ROW_COUNTS_SQL)
+    counts = {r["model_name"]: (r["rows_run_1"], r["rows_run_2"]) for r in result.collect()}
     assert len(counts) == 12
     expected = {
         "event_log_append": event_log.BUFFERED_APPEND_SQL,
