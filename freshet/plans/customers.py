@@ -176,7 +176,7 @@ second_sel AS (SELECT * FROM named WHERE customer_id IS NOT NULL AND updated_at
 second_run AS ({_latest("second_sel")})"""
 
 
-CUSTOMER_UPSERT_SQL = upsert_steps_sql("", None) + f"""
+CUSTOMER_UPSERT_FINAL = f"""
 SELECT * FROM first_run WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM second_run)
 UNION ALL
 SELECT n.customer_id, n.customer_name, n.email, n.phone, n.country,
@@ -186,6 +186,22 @@ SELECT n.customer_id, n.customer_name, n.email, n.phone, n.country,
 FROM second_run n LEFT JOIN first_run o ON o.customer_id = n.customer_id
 """
 
+CUSTOMER_UPSERT_SQL = upsert_steps_sql("", None) + CUSTOMER_UPSERT_FINAL
+
+_COMPARED = ["customer_name", "email", "phone", "country", "signup_date", "updated_at", "last_processed_at"]
+CUSTOMER_CHANGES_SQL = upsert_steps_sql("", None) + f""",
+final AS ({CUSTOMER_UPSERT_FINAL}),
+a AS (SELECT * FROM final WHERE customer_id IS NOT NULL),
+b AS (SELECT * FROM first_run WHERE customer_id IS NOT NULL)
+SELECT CASE WHEN b.customer_id IS NULL THEN 'insert' WHEN a.customer_id IS NULL THEN 'delete' ELSE 'update' END
+         AS change_type,
+       coalesce(a.customer_id, b.customer_id) AS customer_id,
+       {", ".join(f"CASE WHEN a.customer_id IS NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in _COMPARED)}
+FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id
+WHERE a.customer_id IS NULL OR b.customer_id IS NULL
+   OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _COMPARED)}
+"""
+
 BUFFERED_CUSTOMER_UPSERT_SQL = CUSTOMER_UPSERT_SQL.replace(
     "(SELECT max(updated_at) FROM first_run)", "(SELECT max(updated_at) FROM first_run) - INTERVAL 10 MINUTE")
 

@@ -335,3 +335,14 @@ SELECT * FROM first_run o
 WHERE NOT EXISTS (SELECT 1 FROM second_run n WHERE n.sale_id = o.sale_id AND n.product_id = o.product_id)
 UNION ALL SELECT * FROM second_run
 """
+
+
+def _encoded_part(col: str) -> str:
+    text = f"CAST({col} AS VARCHAR)"
+    return f"CASE WHEN {col} IS NULL THEN 'N;' ELSE 'S' || strlen({text}) || ':' || {text} || ';' END"
+
+
+DAY_CUSTOMER_KEY_SQL = f"""
+SELECT sale_date, customer_id, md5({_encoded_part("sale_date")} || {_encoded_part("customer_id")}) AS day_customer_sk
+FROM (SELECT DISTINCT sale_date, customer_id FROM sales_detail)
+"""

@@ -15,6 +15,7 @@ from oracle import assert_matches
     (cu.customer_upsert_buffered, cu.BUFFERED_CUSTOMER_UPSERT_SQL),
     (cu.customer_upsert_hashed, cu.HASHED_CUSTOMER_UPSERT_SQL),
     (cu.customer_state_as_of, cu.CUSTOMER_STATE_SQL),
+    (cu.customer_changes, cu.CUSTOMER_CHANGES_SQL),
 ])
 def test_matches_stated_result(spark, small, job, sql):
     assert_matches(job(spark, small), small, sql)

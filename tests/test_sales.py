@@ -17,6 +17,7 @@ from oracle import assert_matches
     (sa.sales_daily_drift_check, sa.SALES_DRIFT_SQL),
     (sa.sales_line_upsert, sa.SALE_LINE_UPSERT_SQL),
     (sa.sales_daily_scheduled, sa.SALES_SCHEDULED_SQL),
+    (sa.sales_customer_day_key, sa.DAY_CUSTOMER_KEY_SQL),
 ])
 def test_matches_stated_result(spark, small, job, sql):
     assert_matches(job(spark, small), small, sql)
