@@ -101,3 +101,23 @@ UNION ALL
 SELECT event_id, User_ID, event_name, event_timestamp, product_id, amount, {_DRIFT}, session_id, context, ingested_at
 FROM app_events_drift
 """
+
+_TYPE_NAME = """CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+         WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double' ELSE lower(column_type) END"""
+
+SCHEMA_DIFF_SQL = f"""
+WITH target AS (
+  SELECT lower(column_name) AS k, column_name AS n, {_TYPE_NAME} AS ty
+  FROM (DESCRIBE app_events) WHERE column_name <> 'ingested_at'
+  UNION ALL SELECT 'processed_at', 'processed_at', 'timestamp'),
+incoming AS (
+  SELECT lower(column_name) AS k, column_name AS n, {_TYPE_NAME} AS ty FROM (DESCRIBE app_events_drift)
+  UNION ALL SELECT 'processed_at', 'processed_at', 'timestamp'),
+diff AS (
+  SELECT coalesce(t.k, i.k) AS column_name,
+         CASE WHEN t.k IS NULL THEN 'added' WHEN i.k IS NULL THEN 'dropped' WHEN t.ty <> i.ty THEN 'retyped'
+              WHEN t.n <> i.n THEN 'case_changed' END AS change,
+         t.ty AS target_type, i.ty AS increment_type
+  FROM target t FULL OUTER JOIN incoming i ON t.k = i.k)
+SELECT * FROM diff WHERE change IS NOT NULL
+"""

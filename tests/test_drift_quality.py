@@ -11,6 +11,7 @@ from oracle import assert_matches
 
 
 @pytest.mark.parametrize("job, sql", [
+    (drift.schema_diff_report, drift.SCHEMA_DIFF_SQL),
     (drift.schema_drift_fail, drift.DRIFT_REJECTED_SQL),
     (drift.schema_drift_append_columns, drift.DRIFT_APPENDED_COLUMNS_SQL),
     (drift.schema_drift_sync_columns, drift.DRIFT_SYNCED_COLUMNS_SQL),
