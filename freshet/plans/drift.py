@@ -14,13 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators.schema import SchemaChangeError, schema_diff_frame
-from freshet.operators.strategies import append_rows
-from freshet.plans.common import SECOND_RUN, stamp
+from freshet.operators.strategies import append_rows, full_refresh
+from freshet.plans.common import SECOND_RUN, prepare, stamp
 from freshet.plans.event_log import event_log_target, log_rows
-from freshet.plans.common import prepare
 from freshet.sources import table as tbl
 from freshet.sources.inputs import load
-from freshet.operators.strategies import full_refresh
 
 DRIFT_RUN = dt.datetime(2026, 4, 2)
 
