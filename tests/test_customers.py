@@ -78,3 +78,24 @@ def test_update_to_null_overwrites(spark, small):
     merge(spark, spark.createDataFrame([("U1", "a@x")], schema), t, ["customer_id"])
     merge(spark, spark.createDataFrame([("U1", None)], schema), t, ["customer_id"])
     assert tbl.read(spark, t).collect()[0]["email"] is None
+
+
+def test_merge_rewrites_only_affected_partitions(spark, small):
+    from freshet.sources.files import Files, data_files
+    t = cu.dimension_target(spark, "merge_files")
+    feed = cu.load(spark, small, "customer_feed")
+    cu.upsert_run(spark, feed, t, cu.FIRST_RUN, full=True)
+    fs = Files(spark, t.root)
+    listing = lambda: {v: sorted(f.path for f in data_files(fs.list_files(p), p))
+                       for v, p in tbl.partition_folders(spark, t).items()}
+    before = listing()
+    mark = tbl.high_water_mark(spark, t, "updated_at")
+    new = cu.customer_versions(feed).where(F.col("customer_id").isNotNull()) \
+        .where(F.col("updated_at") > F.lit(mark).cast("timestamp"))
+    moved_from = tbl.read(spark, t).join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+    touched = set(tbl.partition_values(moved_from.select("country").unionByName(new.select("country")), "country"))
+    cu.upsert_run(spark, feed, t, cu.SECOND_RUN)
+    after = listing()
+    for v, files in before.items():
+        if v not in touched:
+            assert after.get(v) == files, v

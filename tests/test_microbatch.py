@@ -63,3 +63,26 @@ def test_emptied_window_is_cleared(spark):
     mb.run_microbatch(spark, moved, t, b, transform=keep, model_name="m", as_of=dt.datetime(2026, 1, 4))
     rows = tbl.read(spark, t).collect()
     assert len(rows) == 1 and rows[0]["ts"] == dt.datetime(2026, 1, 3, 5)
+
+
+def _files(spark, t):
+    from freshet.sources.files import Files, data_files
+    fs = Files(spark, t.root)
+    return {v: sorted(f.path for f in data_files(fs.list_files(p), p)) for v, p in tbl.partition_folders(spark, t).items()}
+
+
+def test_range_rerun_leaves_other_windows_untouched(spark, small):
+    b = mb.DAILY
+    t = mb.prepare(spark, "rerun_files", b.window_column)
+    src = mb.load(spark, small, "app_events")
+    mb.batch_run(spark, src, t, b, mb.FIRST_RUN, model_name="m", full=True)
+    before = _files(spark, t)
+    windows = [mb.RERUN_FROM + dt.timedelta(days=i) for i in range(5)]
+    mb.batch_run(spark, src, t, b, mb.RERUN_AS_OF, model_name="m", windows=windows)
+    after = _files(spark, t)
+    inside = {w.strftime("%Y-%m-%d %H:%M:%S") for w in windows}
+    for v in before:
+        if v in inside:
+            assert after[v] != before[v]
+        else:
+            assert after.get(v) == before[v], v
