@@ -43,3 +43,22 @@ def test_parsing_rules(spark):
     assert len(g) == 1 and g[0]["customer_name"] == 'Doe, "J"' and g[0]["email"] is None and g[0]["phone"] is None
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
     assert reasons == {3: "bad_value", 4: "field_count", 6: "bad_value"}
+
+
+def test_lines_from_files_numbers_lines(spark, tmp_path):
+    # Made-up seed files: a header with a byte-order mark, a quoted field, a blank line.
+    folder = tmp_path / "landing" / "2026-03-09"
+    folder.mkdir(parents=True)
+    (folder / "customers_000_0.csv").write_text(
+        "﻿customer_id,customer_name,email,phone,country,signup_date,updated_at\n"
+        'U1,"A, B",a@x,555-1,US,2026-01-02,2026-01-02 03:04:05\n'
+        "\n"
+        "U2,C,c@x,555-2,UK,2026-01-03,2026-01-03 00:00:00\n",
+        encoding="utf-8",
+    )
+    lines = seeds.lines_from_files(spark, str(tmp_path / "landing" / "*" / "*.csv"))
+    numbered = {r["line_no"]: r["line"] for r in lines.collect()}
+    assert numbered[2].startswith("U1,") and numbered[3] == "" and numbered[4].startswith("U2,")
+    good, bad = seeds.load_seed(lines, seeds.CUSTOMERS)
+    assert sorted(r["customer_name"] for r in good.collect()) == ["A, B", "C"]
+    assert bad.count() == 0
