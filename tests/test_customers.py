@@ -99,3 +99,14 @@ def test_merge_rewrites_only_affected_partitions(spark, small):
     for v, files in before.items():
         if v not in touched:
             assert after.get(v) == files, v
+
+
+def test_hashed_merge_on_empty_dimension_starts_from_epoch(spark, small):
+    t = cu.dimension_target(spark, "empty_hashed", hashed=True)
+    feed = cu.load(spark, small, "customer_feed")
+    first = cu.with_key(cu.latest_versions(cu.customer_versions(feed)).withColumn(
+        "last_processed_at", cu.stamp(cu.FIRST_RUN)))
+    tbl.create_empty(spark, t, first.schema)
+    cu.upsert_run(spark, feed, t, cu.SECOND_RUN, hashed=True)
+    want = cu.latest_versions(cu.customer_versions(feed)).where("customer_id IS NOT NULL").count()
+    assert tbl.read(spark, t).count() == want

@@ -126,3 +126,12 @@ def test_tracked_mark_follows_appends(spark, small):
     assert tbl.describe(spark, t)["marks"]["event_timestamp"] == actual
     ev.overwrite_events(spark, src, t, ev.SECOND_RUN)
     assert tbl.describe(spark, t)["marks"] == {}
+
+
+def test_empty_target_has_no_lower_bound(spark, small):
+    t = ev.event_log_target(spark, "empty_mark")
+    src = ev.load(spark, small, "app_events")
+    tbl.create_empty(spark, t, ev.log_rows(src, ev.FIRST_RUN).schema)
+    assert tbl.high_water_mark(spark, t, "event_timestamp") is None
+    ev.append_events(spark, src, t, ev.SECOND_RUN)
+    assert tbl.read(spark, t).count() == src.where("event_timestamp IS NOT NULL").count()
