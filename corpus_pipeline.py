@@ -22,6 +22,11 @@ from freshet.sources.inputs import load
 MIN_LANGUAGE_SHARE = 0.3
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """The documents with ``n_chars`` brought in line with their text."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents written in one of the labelled languages."""
     found = identify(docs, trained_on(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
@@ -30,7 +35,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines and passages that other documents have too."""
-    return without_recurring_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _measured(without_recurring_lines(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +51,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: runs of words in shards, sources in their target shares."""
-    return mixed_texts(docs, mix_sources(docs, CORPUS_WEIGHTS))
+    return _measured(mixed_texts(docs, mix_sources(docs, CORPUS_WEIGHTS)))
 
 
 STAGES = [

@@ -20,8 +20,9 @@ SLAB_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_ASCII_LOWER = np.arange(256, dtype=np.uint8)
-_ASCII_LOWER[65:91] += 32
+#: Byte table that lower-cases A-Z.
+ASCII_LOWER = np.arange(256, dtype=np.uint8)
+ASCII_LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -77,17 +78,18 @@ class Slab:
     """Some whole texts: their bytes, and the place and hash of each word.
 
     ``offsets`` bounds the bytes of each text, ``bounds`` its words;
-    ``starts`` and ``ends`` are byte positions of words.
+    ``starts`` and ``ends`` are byte positions of words.  ``table`` maps every
+    byte to the one to read in its place.
     """
 
-    def __init__(self, texts: pa.Array, lower_ascii: bool = False):
+    def __init__(self, texts: pa.Array, table: np.ndarray | None = None):
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
         self.data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data and offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
-        if lower_ascii:
-            self.data = _ASCII_LOWER[self.data]
+        if table is not None:
+            self.data = table[self.data]
         inside = ~_SPACE[self.data]
         edge = np.zeros(len(inside) + 1, bool)
         edge[self.offsets] = True
@@ -122,14 +124,14 @@ class Slab:
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
 
-def slabs(texts: pa.Array, lower_ascii: bool = False) -> Iterator[tuple[int, Slab]]:
+def slabs(texts: pa.Array, table: np.ndarray | None = None) -> Iterator[tuple[int, Slab]]:
     """Cut a column of texts into slabs of whole texts; yields the first row's number with each."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(texts):
         done = sizes[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(sizes, done + SLAB_BYTES, side="right")))
-        yield first, Slab(texts.slice(first, last - first), lower_ascii)
+        yield first, Slab(texts.slice(first, last - first), table)
         first = last
 
 
