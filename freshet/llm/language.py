@@ -180,8 +180,10 @@ def identify(docs: DataFrame, model: Crf, key: str = "doc_id", text: str = "text
 
     ``shares`` maps each language to its share of the words, ``score`` is the
     largest.  Text that is null or has no letter is ``und`` with score 0.
-    Only ``key`` and ``text`` are read.
+    Only ``key`` and ``text`` are read.  A model of no languages finds none.
     """
+    if not model.languages:
+        return docs.select(key, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.create_map().cast("map<string,double>").alias("shares"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     key_type = docs.schema[key].dataType.simpleString()
 
@@ -197,7 +199,7 @@ def identify(docs: DataFrame, model: Crf, key: str = "doc_id", text: str = "text
                 owner = slab.word_owner()[f.lettered]
                 p = field.marginals(field.emissions(f), np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
                 shares = np.stack([np.bincount(owner, p[:, k], len(slab)) for k in range(p.shape[1])], 1)
-                shares /= np.maximum(np.bincount(owner, minlength=len(slab)), 1)[:, None]
+                shares = shares / np.maximum(np.bincount(owner, minlength=len(slab)), 1)[:, None]
                 found = known[first : first + len(slab)]
                 best = np.where(found, shares.argmax(1), len(names) - 1)
                 score = np.where(found, np.minimum(shares.max(1), 1.0), 0.0)

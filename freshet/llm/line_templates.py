@@ -118,8 +118,7 @@ def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
                     texts[row] = _cut(texts[row].encode(), slab, int(slab.offsets[i]), starts[dropped], ends[dropped])
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(2)], ["t", "rest"])
 
-    rest = held.schema["rest"].dataType.simpleString()
-    out = joined.mapInArrow(run, f"t string, rest {rest}")
+    out = joined.mapInArrow(run, joined.select("t", "rest").schema)
     return out.select(*[F.col("t").alias(c) if c == text else F.col(f"rest.`{c}`") for c in names])
 
 

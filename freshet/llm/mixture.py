@@ -206,7 +206,7 @@ def mixed_texts(docs: DataFrame, mix: Mix, key: str = "doc_id", text: str = "tex
     others = [c for c in docs.columns if c != text and c not in added]
     wanted = mix.pieces.groupBy("id").agg(F.collect_list(F.struct("shard", "place", "first", "words")).alias("pieces"))
     held = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("rest"))
-    rest = held.schema["rest"].dataType.simpleString()
+    schema = held.select("t", "rest", *[F.lit(0).cast("long").alias(c) for c in added]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +222,7 @@ def mixed_texts(docs: DataFrame, mix: Mix, key: str = "doc_id", text: str = "tex
                 columns = [pa.array([p[k] for p in places], pa.int64()) for k in range(3)]
                 yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pc.take(batch.column(2), pa.array(rows, pa.int64())), *columns], ["t", "rest", *added])
 
-    cut = held.join(wanted, "id").select("t", "pieces", "rest").mapInArrow(run, f"t string, rest {rest}, mix_shard long, mix_place long, mix_first_word long")
+    cut = held.join(wanted, "id").select("t", "pieces", "rest").mapInArrow(run, schema)
     out = cut.select(*[F.col("t").alias(c) if c == text else F.col(f"rest.`{c}`") for c in docs.columns if c not in added], *added)
     return out.repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place", "mix_first_word")
 
