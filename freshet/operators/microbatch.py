@@ -17,11 +17,15 @@ import datetime as dt
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.operators.schema import conform
 from freshet.operators.select import latest_per_key, ts_literal
+from freshet.operators.strategies import follow_schema
 from freshet.sources import table as tbl
 from freshet.sources.table import NO_HOOKS, RunHooks, Target
 
@@ -29,6 +33,12 @@ RUN_LOG_SCHEMA = (
     "run_id bigint, model_name string, window_start timestamp, window_end timestamp, "
     "status string, started_at timestamp, finished_at timestamp, error_message string"
 )
+
+
+class WindowError(RuntimeError):
+    """Some windows of a microbatch run failed; the others are complete."""
+
+
 UNITS = {"day": dt.timedelta(days=1), "hour": dt.timedelta(hours=1)}
 
 
@@ -119,7 +129,7 @@ def pending_windows(log: DataFrame, settings: dict[str, Batching], as_of: dt.dat
     )
     done = log.where(F.col("status") == "success").groupBy("model_name") \
         .agg(F.max("window_start").alias("last_done"))
-    models = log.select("model_name").distinct().join(conf, "model_name").join(done, "model_name", "left")
+    models = conf.join(done, "model_name", "left")
     step = F.when(F.col("unit") == "hour", F.expr("INTERVAL '1' HOUR")).otherwise(F.expr("INTERVAL '24' HOUR"))
     begin = F.col("begin").cast("timestamp")
     last = F.col("last_window").cast("timestamp")
@@ -138,13 +148,18 @@ def pending_windows(log: DataFrame, settings: dict[str, Batching], as_of: dt.dat
 def run_microbatch(spark: SparkSession, source: DataFrame, t: Target, b: Batching, *,
                    transform: Callable[[DataFrame], DataFrame], model_name: str, as_of: dt.datetime,
                    full_refresh: bool = False, windows: list[dt.datetime] | None = None,
-                   only_failed: bool = False, hooks: RunHooks = NO_HOOKS) -> list[tuple]:
+                   only_failed: bool = False, keep_going: bool = False, on_schema_change: str = "fail",
+                   hooks: RunHooks = NO_HOOKS) -> list[tuple]:
     """Process event-time windows of ``source`` into ``t``; returns the run-log rows.
 
     ``transform`` receives the rows of the windows being processed, already
     filtered on ``b.event_time`` and carrying ``b.window_column`` (the window
     start), and must keep that column.  Row-wise transforms and transforms
     grouping by the window are both safe to run over many windows at once.
+
+    All windows are tried and logged.  ``WindowError`` is then raised if any
+    failed, unless the caller asked to ``keep_going``.  ``on_schema_change``
+    is the policy for a transform whose columns differ from the table's.
     """
     tbl.recover(spark, t, hooks)
     fresh = full_refresh or not tbl.exists(spark, t)
@@ -160,10 +175,17 @@ def run_microbatch(spark: SparkSession, source: DataFrame, t: Target, b: Batchin
             windows = sorted(_parse(r[0]) for r in rows)
         else:
             windows = resume_windows_list(b, None if fresh else last_success(log, model_name), as_of)
+    shape = transform(_windowed(source.limit(0), b)).schema
+    if not fresh:
+        shape = follow_schema(spark, t, tbl.stored_schema(spark, t), shape, on_schema_change)
+    change = lambda rows: conform(transform(rows), shape)
     results: list[tuple] = []
-    _process(spark, source, t, b, transform, windows, fresh, model_name, results, hooks)
+    _process(spark, source, t, b, change, windows, fresh, model_name, results, hooks)
     if results:
         log_rows(spark, results).coalesce(1).write.mode("append").parquet(run_log_path(t))
+    failed = [r for r in results if r[4] == "error"]
+    if failed and not keep_going:
+        raise WindowError(f"{len(failed)} of {len(results)} windows failed, first {window_text(failed[0][2])}: {failed[0][7]}")
     return results
 
 
@@ -186,12 +208,20 @@ def _windowed(src: DataFrame, b: Batching) -> DataFrame:
 
 def _group_rows(source: DataFrame, b: Batching, group: list[dt.datetime],
                 transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    start, end = group[0], group[-1] + b.size
-    picked = source.where(
-        F.col(b.event_time).isNotNull()
-        & (F.col(b.event_time) >= ts_literal(start)) & (F.col(b.event_time) < ts_literal(end))
-    )
-    return transform(_windowed(picked, b))
+    time_column = F.col(b.event_time)
+    inside = [(time_column >= ts_literal(start)) & (time_column < ts_literal(end)) for start, end in _spans(group, b.size)]
+    return transform(_windowed(source.where(time_column.isNotNull() & reduce(or_, inside)), b))
+
+
+def _spans(windows: list[dt.datetime], size: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Windows as time ranges, neighbours joined; windows that aren't listed stay outside."""
+    out: list[tuple[dt.datetime, dt.datetime]] = []
+    for w in sorted(windows):
+        if out and out[-1][1] == w:
+            out[-1] = (out[-1][0], w + size)
+        else:
+            out.append((w, w + size))
+    return out
 
 
 def _process(spark, source, t, b, transform, windows, fresh, model_name, results, hooks) -> None:
@@ -211,7 +241,7 @@ def _process(spark, source, t, b, transform, windows, fresh, model_name, results
             _process(spark, source, t, b, transform, windows[:half], fresh, model_name, results, hooks)
             _process(spark, source, t, b, transform, windows[half:], fresh, model_name, results, hooks)
             return
-        status, error = "error", str(exc).strip().splitlines()[0][:1000] if str(exc).strip() else repr(exc)
+        status, error = "error", str(exc).strip() or repr(exc)
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     base = time.time_ns() // 1000
     for i, w in enumerate(windows):

@@ -53,11 +53,6 @@ def trailing_days(src: DataFrame, col: str, days: int, as_of: dt.datetime) -> Da
     return src.where(F.col(col) >= F.lit(first).cast("date"))
 
 
-def in_window(src: DataFrame, col: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Rows with ``start <= col < end``."""
-    return src.where((F.col(col) >= ts_literal(start)) & (F.col(col) < ts_literal(end)))
-
-
 def arrived_before(src: DataFrame, col: str, as_of: dt.datetime) -> DataFrame:
     """The source as it stood at ``as_of``: rows that had landed by then."""
     return src.where(F.col(col) < ts_literal(as_of))

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freshet.operators import schema as sch
 from freshet.operators.select import earliest_per_key, latest_per_key
@@ -54,10 +55,27 @@ def _prepare(spark: SparkSession, inc: DataFrame, t: Target, on_schema_change: s
     if not tbl.exists(spark, t):
         return inc, False
     stored = tbl.stored_schema(spark, t)
-    if on_schema_change == "fail":
-        sch.check_unchanged(stored, inc.schema)
-        return sch.conform(inc, stored), True
-    return inc, True
+    return sch.conform(inc, follow_schema(spark, t, stored, inc.schema, on_schema_change)), True
+
+
+def follow_schema(spark: SparkSession, t: Target, stored: StructType, new: StructType, policy: str) -> StructType:
+    """Bring an existing table in line with an increment's schema by ``policy``; returns the table's schema.
+
+    New columns only change the table's metadata.  Dropped and retyped ones
+    rewrite its rows, so that no old value can come back under a reused name.
+    Old rows hold null in new columns.
+    """
+    if policy == "fail":
+        sch.check_unchanged(stored, new)
+        return stored
+    part = tbl.stored_partition(spark, t)
+    schema = sch.widened(stored, new) if policy == "append_new_columns" else sch.synced(stored, new)
+    if any(c.change in ("dropped", "retyped") for c in sch.schema_diff(stored, schema)):
+        kept = part if part and part.lower() in {f.name.lower() for f in schema.fields} else None
+        tbl.rewrite(spark, sch.conform(tbl.read(spark, t), schema), t, kept)
+    elif schema != stored:
+        tbl.save_schema(spark, t, schema, part, tbl.describe(spark, t).get("marks"))
+    return schema
 
 
 def _all_present(key: list[str]) -> Column:
@@ -91,7 +109,8 @@ class _Increment:
 
 def append_rows(spark: SparkSession, inc: DataFrame, t: Target, *, unique_key: list[str] | None = None,
                 keep_first_by: list[str] | None = None, deduplicated: bool = False,
-                on_schema_change: str = "fail", hooks: RunHooks = NO_HOOKS) -> None:
+                on_schema_change: str = "fail", hooks: RunHooks = NO_HOOKS, label: str | None = None,
+                publish_chunk: int | None = None) -> None:
     """Append the increment as it is, or only rows with unseen keys.
 
     With ``unique_key`` the increment keeps one row per key (the least by
@@ -105,36 +124,18 @@ def append_rows(spark: SparkSession, inc: DataFrame, t: Target, *, unique_key: l
     if not existed:
         tbl.full_refresh(spark, inc, t)
         return
-    if on_schema_change != "fail":
-        _append_with_drift(spark, inc, t, on_schema_change, hooks)
-        return
     if not unique_key:
-        tbl.append(spark, inc, t, hooks)
+        tbl.append(spark, inc, t, hooks, label=label, chunk=publish_chunk)
         return
     staged = _Increment(spark, inc, t)
     inc = staged.df
     keys = inc.select(*unique_key)
     old = tbl.read(spark, t).select(*unique_key)
     seen = old.join(keys, unique_key, "left_semi")
-    tbl.append(spark, inc.join(seen, unique_key, "left_anti"), t, hooks)
+    tbl.append(spark, inc.join(seen, unique_key, "left_anti"), t, hooks, label=label, chunk=publish_chunk)
     staged.done()
 
 
-def _append_with_drift(spark: SparkSession, inc: DataFrame, t: Target, policy: str, hooks: RunHooks) -> None:
-    stored = tbl.stored_schema(spark, t)
-    part = tbl.stored_partition(spark, t)
-    if policy == "append_new_columns":
-        schema = sch.widened(stored, inc.schema)
-        tbl.save_schema(spark, t, schema, part, tbl.describe(spark, t).get("marks"))
-        tbl.append(spark, sch.conform(inc, schema), t, hooks)
-        return
-    schema = sch.synced(stored, inc.schema)
-    new_part = part if part and part.lower() in {f.name.lower() for f in schema.fields} else None
-    old = sch.conform(tbl.read(spark, t), schema)
-    content = old.unionByName(sch.conform(inc, schema))
-    tbl.rewrite(spark, content, t, new_part, hooks)
-
-
 # --------------------------------------------------------------------------
 # merge
 
@@ -153,10 +154,12 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
     ``order_by`` picks the latest row.  With ``only_newer`` a matched row is
     replaced only when the increment's row is greater by those columns, so
     late-arriving old versions never win.  A row whose partition column
-    changes moves: its old partition is rewritten without it.
+    changes moves: its old partition is rewritten without it.  Matched rows
+    keep their values in columns that the increment lacks.
     """
     if update_columns is not None and exclude_columns is not None:
         raise ValueError("give either update_columns or exclude_columns, not both")
+    given = {c.lower() for c in inc.columns}
     inc, existed = _prepare(spark, inc, t, on_schema_change)
     if order_by and null_safe:
         inc = latest_per_key(inc, key, order_by)
@@ -174,7 +177,7 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
     if exclude_columns is not None:
         skip = {c.lower() for c in exclude_columns}
         update_columns = [c for c in columns if c.lower() not in skip and c not in key]
-    updates = set(columns if update_columns is None else update_columns)
+    updates = {c for c in (columns if update_columns is None else update_columns) if c.lower() in given}
 
     staged = _Increment(spark, inc, t)
     inc = staged.df
@@ -184,8 +187,11 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
 
     affected: list[str] = []
     if part:
-        hit = old.join(side, _key_condition(old, side, key, null_safe), "left_semi")
-        affected = tbl.partition_values(inc.select(part).unionByName(hit.select(part)), part)
+        touched = inc.select(part)
+        if part not in key:  # else a match lies in the partition of its increment row
+            hit = old.join(side, _key_condition(old, side, key, null_safe), "left_semi")
+            touched = touched.unionByName(hit.select(part))
+        affected = tbl.partition_values(touched, part)
         old = old.where(tbl.in_partitions(part, affected))
 
     untouched = old.join(side, _key_condition(old, side, key, null_safe), "left_anti")
@@ -197,17 +203,14 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
         cond = c if cond is None else cond & c
     joined = inc.join(prior, cond, "left")
     hit = F.col("_o_hit").isNotNull()
+    take_new = F.lit(True)
     if only_newer:
         newer = F.struct(*[inc[c] for c in only_newer]) > F.struct(*[F.col(f"_o_{c}") for c in only_newer])
-        take_new = ~hit | newer
-        merged = joined.select(*[
-            F.when(take_new, inc[c]).otherwise(F.col(f"_o_{c}")).alias(c) for c in columns
-        ])
-    else:
-        merged = joined.select(*[
-            (inc[c] if c in updates else F.when(hit, F.col(f"_o_{c}")).otherwise(inc[c])).alias(c)
-            for c in columns
-        ])
+        take_new = newer
+    merged = joined.select(*[
+        F.when(~hit | (take_new if c in updates else F.lit(False)), inc[c]).otherwise(F.col(f"_o_{c}")).alias(c)
+        for c in columns
+    ])
     content = untouched.unionByName(merged)
     tbl.replace(spark, content, t, affected, hooks, publish_chunk)
     staged.done()

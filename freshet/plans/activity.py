@@ -78,7 +78,7 @@ HOURLY = Batching(event_time="event_timestamp", window_column="event_hour", unit
 def activity_run(spark: SparkSession, source: DataFrame, t: Target, as_of: dt.datetime, *,
                  full: bool = False, replace_by_key: bool = False, days: int = 1) -> None:
     """One run of the user-activity rollup over the trailing ``days`` dates."""
-    if full or not tbl.exists(spark, t):
+    if full or not tbl.ready(spark, t):
         full_refresh(spark, user_activity(source, as_of), t)
         return
     inc = user_activity(trailing_days(source, "event_date", days, as_of), as_of)
@@ -91,7 +91,7 @@ def activity_run(spark: SparkSession, source: DataFrame, t: Target, as_of: dt.da
 def funnel_run(spark: SparkSession, source: DataFrame, t: Target, as_of: dt.datetime, *,
                full: bool = False, days: int = 2) -> None:
     """One run of the daily funnel: recompute trailing dates, delete+insert them."""
-    if full or not tbl.exists(spark, t):
+    if full or not tbl.ready(spark, t):
         full_refresh(spark, funnel(source), t)
         return
     delete_insert(spark, funnel(trailing_days(source, "event_date", days, as_of)), t, ["event_date"])

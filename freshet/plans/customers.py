@@ -68,7 +68,7 @@ def upsert_run(spark: SparkSession, feed: DataFrame, t: Target, as_of: dt.dateti
     are updated (as an update list, or as its complement with ``exclude``).
     """
     versions = customer_versions(feed)
-    if full or not tbl.exists(spark, t):
+    if full or not tbl.ready(spark, t):
         rows = latest_versions(versions.where(F.col("updated_at") < ts_literal(as_of)))
         rows = rows.withColumn("last_processed_at", stamp(as_of))
         full_refresh(spark, with_key(rows) if hashed else rows, t)

@@ -38,30 +38,33 @@ class StopAfterStaging(RunHooks):
 
 
 class StopMidPublish(RunHooks):
-    """Stops the first run after its first published group of partitions."""
+    """Stops the first run after its first published group, before the run is marked as published."""
 
     def __init__(self):
         self.fired = False
 
     def after_publish_chunk(self, target: Target, run_id: str, done: int, total: int) -> None:
-        if not self.fired and done < total:
+        if not self.fired:
             self.fired = True
             raise SimulatedStop(f"stopped after publishing {done} of {total} groups of run {run_id}")
 
 
 def _interrupted(run, hooks: RunHooks) -> None:
+    """Run until the planned stop; a run that is never stopped proves nothing."""
     try:
         run(hooks)
     except SimulatedStop:
         return
+    raise RuntimeError("the run ended without the planned stop")
 
 
 def event_log_append_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Buffered append stopped after staging its rows, then rerun."""
+    """Buffered append stopped after staging its rows, rerun and stopped while moving files, then rerun."""
     t = event_log.event_log_target(spark, "event_log_append_restart")
     src = load(spark, folder, "app_events")
     event_log.append_events(spark, arrived_before(src, "ingested_at", FIRST_RUN), t, FIRST_RUN, full=True)
     _interrupted(lambda h: event_log.append_events(spark, src, t, SECOND_RUN, hooks=h), StopAfterStaging())
+    _interrupted(lambda h: event_log.append_events(spark, src, t, SECOND_RUN, hooks=h, publish_chunk=1), StopMidPublish())
     event_log.append_events(spark, src, t, SECOND_RUN)
     return tbl.read(spark, t)
 
@@ -109,7 +112,8 @@ def microbatch_window_failure(spark: SparkSession, folder: str) -> DataFrame:
     src = load(spark, folder, "app_events")
     first = arrived_before(src, "ingested_at", FIRST_RUN)
     bad = _failing_window(microbatch_log.windowed_rows(b, FIRST_RUN), FAILING_WINDOW)
-    microbatch_log.batch_run(spark, first, t, b, FIRST_RUN, model_name=name, full=True, transform=bad)
+    microbatch_log.batch_run(spark, first, t, b, FIRST_RUN, model_name=name, full=True, transform=bad,
+                             keep_going=True)
     microbatch_log.batch_run(spark, first, t, b, FIRST_RUN, model_name=name, only_failed=True)
     microbatch_log.batch_run(spark, src, t, b, SECOND_RUN, model_name=name)
     return tbl.read(spark, t)

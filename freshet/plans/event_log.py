@@ -41,15 +41,21 @@ def log_rows(src: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def append_events(spark: SparkSession, source: DataFrame, t: Target, as_of: dt.datetime, *,
-                  full: bool = False, unique: bool = False, hooks: RunHooks = NO_HOOKS) -> None:
+                  full: bool = False, unique: bool = False, hooks: RunHooks = NO_HOOKS,
+                  publish_chunk: int | None = None) -> None:
     """One run of the buffered event-log append.
 
     A full run loads the whole source.  An incremental run takes rows whose
     ``event_timestamp`` is after the log's maximum minus the buffer; rows
     with no event time can never qualify.  With ``unique`` each run keeps
     the earliest-ingested row per ``event_id`` and inserts only unseen ids.
+    A rerun of a run that was stopped while publishing only finishes it: its
+    rows have moved the mark, so selecting again would add the buffer twice.
     """
     rows = source
+    label = as_of.isoformat()
+    if not full and label in tbl.recover(spark, t):
+        return
     if not full and tbl.exists(spark, t):
         mark = tbl.high_water_mark(spark, t, "event_timestamp")
         rows = after_high_water(source, "event_timestamp", mark, buffer_minutes=BUFFER_MINUTES)
@@ -59,13 +65,14 @@ def append_events(spark: SparkSession, source: DataFrame, t: Target, as_of: dt.d
     if full:
         full_refresh(spark, inc, t)
         return
-    append_rows(spark, inc, t, unique_key=["event_id"] if unique else None, deduplicated=True, hooks=hooks)
+    append_rows(spark, inc, t, unique_key=["event_id"] if unique else None, deduplicated=True, hooks=hooks,
+                label=label, publish_chunk=publish_chunk)
 
 
 def overwrite_events(spark: SparkSession, source: DataFrame, t: Target, as_of: dt.datetime, *,
                      full: bool = False, days: int = 1) -> None:
     """One run of the partition-overwrite event log: replace trailing dates."""
-    if full or not tbl.exists(spark, t):
+    if full or not tbl.ready(spark, t):
         full_refresh(spark, log_rows(source, as_of), t)
         return
     insert_overwrite(spark, log_rows(trailing_days(source, "event_date", days, as_of), as_of), t)

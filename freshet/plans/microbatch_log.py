@@ -52,11 +52,13 @@ def windowed_rows(b: Batching, as_of: dt.datetime, *, with_run_text: bool = True
 
 def batch_run(spark: SparkSession, source: DataFrame, t: Target, b: Batching, as_of: dt.datetime, *,
               model_name: str, full: bool = False, windows: list[dt.datetime] | None = None,
-              only_failed: bool = False, transform=None) -> list[tuple]:
+              only_failed: bool = False, keep_going: bool = False, on_schema_change: str = "fail",
+              transform=None) -> list[tuple]:
     """One microbatch run of the event log; returns its run-log rows."""
     transform = transform or windowed_rows(b, as_of, with_run_text=b.unit == "day")
     return run_microbatch(spark, source, t, b, transform=transform, model_name=model_name, as_of=as_of,
-                          full_refresh=full, windows=windows, only_failed=only_failed)
+                          full_refresh=full, windows=windows, only_failed=only_failed,
+                          keep_going=keep_going, on_schema_change=on_schema_change)
 
 
 def _two_runs(spark: SparkSession, folder: str, name: str, b: Batching) -> Target:

@@ -9,6 +9,7 @@ run against the tables and their report is written as a table.
 
 from __future__ import annotations
 
+import logging
 import traceback
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,8 @@ from freshet.sources.table import Target
 
 THREADS = 4
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -36,12 +39,6 @@ class Model:
     run: Callable[[SparkSession, DataFrame, Target, bool], None]
 
 
-def _events(arrival: bool):
-    def pick(src: DataFrame, first: bool) -> DataFrame:
-        return arrived_before(src, "ingested_at", FIRST_RUN) if first and arrival else src
-    return pick
-
-
 def _maintained(spark, src, t, first):
     as_of = FIRST_RUN if first else SECOND_RUN
     event_log.append_events(spark, src, t, as_of, full=first)
@@ -114,7 +111,8 @@ def build(spark: SparkSession, folder: str, models: list[Model], root: str) -> d
             m.run(spark, src, t, False)
             return m.name, (t, n1, tbl.read(spark, t).count(), None)
         except Exception:  # one failing table must not stop the others
-            return m.name, (t, None, None, traceback.format_exc(limit=3))
+            LOG.exception("building %s failed", m.name)
+            return m.name, (t, None, None, traceback.format_exc())
     with ThreadPoolExecutor(THREADS) as pool:
         return dict(pool.map(one, models))
 
@@ -139,6 +137,9 @@ def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The declared tests of the maintained tables after their incremental runs."""
     root = prepare(spark, "model_tests").root
     built = build(spark, folder, [m for m in MODELS if m.name in TESTS], root)
+    failed = [reason for *_, reason in built.values() if reason]
+    if failed:
+        raise RuntimeError("tables to be tested could not be built:\n" + "\n".join(failed))
     checks_report(spark, built).write.mode("overwrite").parquet(f"{root}/_tests")
     return spark.read.parquet(f"{root}/_tests")
 

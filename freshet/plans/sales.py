@@ -81,7 +81,7 @@ def summary_run(spark: SparkSession, sales: DataFrame, t: Target, as_of: dt.date
     that lost all its lines disappears too; ``by_merge`` upserts the
     recomputed dates on ``sale_date``.
     """
-    if full or not tbl.exists(spark, t):
+    if full or not tbl.ready(spark, t):
         full_refresh(spark, daily_summary(sales, as_of), t)
         return
     first = as_of.date() - dt.timedelta(days=days)
@@ -104,7 +104,7 @@ def customer_run(spark: SparkSession, sales: DataFrame, t: Target, as_of: dt.dat
     with a null customer is never replaced; ``null_safe_merge`` matches null
     to null and replaces it.
     """
-    if full or not tbl.exists(spark, t):
+    if full or not tbl.ready(spark, t):
         full_refresh(spark, customer_daily(sales), t)
         return
     inc = customer_daily(trailing_days(sales, "sale_date", days, as_of))
@@ -116,7 +116,7 @@ def customer_run(spark: SparkSession, sales: DataFrame, t: Target, as_of: dt.dat
 
 def line_run(spark: SparkSession, sales: DataFrame, t: Target, *, full: bool = False) -> None:
     """One run of the sale-line merge on (sale_id, product_id)."""
-    if full or not tbl.exists(spark, t):
+    if full or not tbl.ready(spark, t):
         full_refresh(spark, latest_per_key(sales.select(*SALE_COLUMNS), ["sale_id", "product_id"], LINE_ORDER), t)
         return
     mark = tbl.high_water_mark(spark, t, "updated_at")

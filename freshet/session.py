@@ -3,11 +3,7 @@
 Event times are stored as UTC instants and every date or hour boundary is
 taken in UTC, so jobs pin the session time zone.  Timestamps are written as
 ``TIMESTAMP_MICROS``: with Spark's default INT96 encoding the Parquet reader
-cannot skip row groups on time filters.  Adaptive execution may coalesce a
-small shuffle into a single task; incremental runs often write a small
-result into many partitions (hourly windows), so the smallest coalesced
-partition is lowered to keep one task per core writing files.  Large
-shuffles are still sized by ``advisoryPartitionSizeInBytes``.  Tables with
+cannot skip row groups on time filters.  Tables with
 thousands of partition folders (hourly windows) are listed by a Spark job;
 its task count is capped near the session's parallelism instead of one
 task per folder.
@@ -22,10 +18,9 @@ from pyspark.sql import SparkSession
 
 
 def configure(spark: SparkSession) -> None:
-    """Pin the session to UTC, Parquet timestamps with statistics, and parallel small writes."""
+    """Pin the session to UTC, Parquet timestamps with statistics, and a bounded listing job."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
     listing = max(16, 2 * spark.sparkContext.defaultParallelism)
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listing))
 

@@ -9,10 +9,13 @@ the caller did not create in the same run.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+MOVES_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -75,8 +78,19 @@ class Files:
             found.append(FileInfo(str(s.getPath().toString()), int(s.getLen()), False))
         return found
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._path(src), self._path(dst)))
+    def move_all(self, moves: list[tuple[str, str]]) -> None:
+        """Move files to their places, several at a time; those already in place are skipped.
+
+        Stores may report a failed move by its return value alone, so each one
+        is checked.  The folders must exist.
+        """
+        def move(pair: tuple[str, str]) -> None:
+            src, dst = pair
+            if not self.exists(dst) and not self._fs.rename(self._path(src), self._path(dst)):
+                raise OSError(f"could not move {src} to {dst}")
+
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(move, moves))
 
     def remove_own(self, p: str) -> None:
         """Remove a folder this process created in the current run."""

@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 # One field, preceded by the comma that opens it (a comma is added before
 # the first field): either a double-quoted run with doubled quotes inside,
 # or any text without a comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# A quoted run that never closes ends at its last doubled quote instead, which
+# leaves stray text and so marks the line as malformed.  Possessive
+# quantifiers keep fields of any length off the regex engine's stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|"[^"]*+(?:""[^"]*+(?=""))*+"|[^,]*)'
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 INTEGER_PATTERN = r"^[+-]?\d+$"

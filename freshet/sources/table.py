@@ -230,17 +230,28 @@ def _leftovers(spark: SparkSession, t: Target) -> list[tuple[str, dict]]:
     return found
 
 
-def recover(spark: SparkSession, t: Target, hooks: RunHooks = NO_HOOKS) -> int:
-    """Publish runs that were staged but not fully published; returns how many."""
+def recover(spark: SparkSession, t: Target, hooks: RunHooks = NO_HOOKS) -> list[str | None]:
+    """Publish runs that were staged but not fully published; returns their labels."""
     runs = _leftovers(spark, t)
     for run_dir, manifest in runs:
         _publish(spark, t, run_dir, manifest, hooks, own=False)
-    return len(runs)
+    return [manifest.get("label") for _, manifest in runs]
 
 
-def _supersede_leftovers(spark: SparkSession, t: Target) -> None:
+def ready(spark: SparkSession, t: Target) -> bool:
+    """Finish interrupted runs, then tell whether the table exists.
+
+    Runs must ask this, not ``exists``, before they read any table state: a
+    stopped rewrite leaves a table that looks missing until it is finished.
+    """
+    recover(spark, t)
+    return exists(spark, t)
+
+
+def _supersede(spark: SparkSession, t: Target, runs: list[tuple[str, dict]]) -> None:
+    """Mark staged runs that a newer full refresh replaces, so that none is published after it."""
     fs = Files(spark, t.staging)
-    for run_dir, _ in _leftovers(spark, t):
+    for run_dir, _ in runs:
         fs.write_text(f"{run_dir}/{PUBLISHED}", json.dumps({"superseded": True}))
 
 
@@ -251,7 +262,7 @@ def _staged_partitions(fs: Files, data: str) -> list[str]:
 def _stage(spark: SparkSession, t: Target, run_dir: str, run_id: str, content: DataFrame, kind: str,
            partition_by: str | None, affected: list[str], hooks: RunHooks,
            chunk: int | None = None, shuffle: bool = True, keeps_rows: bool = False,
-           complete=None) -> dict:
+           complete=None, label: str | None = None) -> dict:
     data = f"{run_dir}/data"
     _write(content, partition_by, t.cluster_by, "overwrite", data, shuffle=shuffle)
     fs = Files(spark, run_dir)
@@ -266,6 +277,7 @@ def _stage(spark: SparkSession, t: Target, run_dir: str, run_id: str, content: D
         marks = _advanced_marks(spark, marks, read_parquet(spark, data, content.schema))
     manifest = {
         "run_id": run_id,
+        "label": label,
         "kind": kind,
         "schema": content.schema.jsonValue(),
         "partition_by": partition_by,
@@ -285,13 +297,14 @@ def _publish(spark: SparkSession, t: Target, run_dir: str, manifest: dict, hooks
     data = f"{run_dir}/data"
     kind = manifest["kind"]
     if kind == "append":
-        for f in data_files(fs.list_files(data), data):
-            dst = f"{t.root}/{relative(f.path, data)}"
-            if fs.exists(dst):
-                continue
-            fs.mkdirs(dst.rsplit("/", 1)[0])
-            fs.rename(f.path, dst)
-        hooks.after_publish_chunk(t, manifest["run_id"], 1, 1)
+        moves = [(f.path, f"{t.root}/{relative(f.path, data)}") for f in data_files(fs.list_files(data), data)]
+        for folder in {dst.rsplit("/", 1)[0] for _, dst in moves}:
+            fs.mkdirs(folder)
+        size = manifest.get("chunk") or max(1, len(moves))
+        groups = [moves[i:i + size] for i in range(0, len(moves), size)]
+        for i, group in enumerate(groups):
+            fs.move_all(group)
+            hooks.after_publish_chunk(t, manifest["run_id"], i + 1, len(groups))
     elif kind == "rewrite":
         staged = read_parquet(spark, data, schema)
         _write(staged, part, t.cluster_by, "overwrite", t.root, shuffle=False)
@@ -334,14 +347,21 @@ def _clear_partitions(spark: SparkSession, t: Target, part: str, schema: StructT
 # writes
 
 
-def full_refresh(spark: SparkSession, df: DataFrame, t: Target) -> None:
+def full_refresh(spark: SparkSession, df: DataFrame, t: Target, hooks: RunHooks = NO_HOOKS) -> None:
     """Create or replace the whole table with ``df``.
 
-    ``df`` must not read this table; ``rewrite`` stages first for that case.
+    A new table is written in place.  An existing one stays whole until its
+    replacement is staged; a stop after that is finished by the next run.
     """
-    _supersede_leftovers(spark, t)
-    _write(df, t.partition_by, t.cluster_by, "overwrite", t.root)
-    save_schema(spark, t, df.schema, t.partition_by)
+    older = _leftovers(spark, t)
+    if not older and not exists(spark, t):
+        _write(df, t.partition_by, t.cluster_by, "overwrite", t.root)
+        save_schema(spark, t, df.schema, t.partition_by)
+        return
+    run_id, run_dir = _new_run(t)
+    manifest = _stage(spark, t, run_dir, run_id, df, "rewrite", t.partition_by, [], hooks)
+    _supersede(spark, t, older)
+    _publish(spark, t, run_dir, manifest, hooks, own=True)
 
 
 def create_empty(spark: SparkSession, t: Target, schema: StructType) -> None:
@@ -350,7 +370,7 @@ def create_empty(spark: SparkSession, t: Target, schema: StructType) -> None:
     An existing table is emptied by an overwrite with no rows; a new one
     needs only its folder and schema file.
     """
-    _supersede_leftovers(spark, t)
+    _supersede(spark, t, _leftovers(spark, t))
     fs = Files(spark, t.root)
     if fs.exists(t.root) and exists(spark, t):
         _write(spark.createDataFrame([], schema), t.partition_by, t.cluster_by, "overwrite", t.root)
@@ -358,11 +378,16 @@ def create_empty(spark: SparkSession, t: Target, schema: StructType) -> None:
     save_schema(spark, t, schema, t.partition_by)
 
 
-def append(spark: SparkSession, inc: DataFrame, t: Target, hooks: RunHooks = NO_HOOKS) -> None:
-    """Add rows to an existing table through a staged, repeatable publish."""
+def append(spark: SparkSession, inc: DataFrame, t: Target, hooks: RunHooks = NO_HOOKS, *,
+           label: str | None = None, chunk: int | None = None) -> None:
+    """Add rows to an existing table through a staged, repeatable publish.
+
+    ``recover`` returns the ``label`` of a run it had to finish, by which a
+    rerun knows that its rows are in.  ``chunk`` files are moved at a time.
+    """
     part = stored_partition(spark, t)
     run_id, run_dir = _new_run(t)
-    manifest = _stage(spark, t, run_dir, run_id, inc, "append", part, [], hooks)
+    manifest = _stage(spark, t, run_dir, run_id, inc, "append", part, [], hooks, chunk, label=label)
     _publish(spark, t, run_dir, manifest, hooks, own=True)
 
 

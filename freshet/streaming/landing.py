@@ -51,10 +51,16 @@ def _derived(spark: SparkSession, schema: StructType, derive: Callable[[DataFram
     return df.withColumn(LANDED_AT, F.lit(None).cast(TimestampType())).schema
 
 
+def _arrivals(spark: SparkSession, source_dir: str, schema: StructType, max_files: int | None) -> DataFrame:
+    """Arriving files as a stream; each batch takes ``max_files``, or all there are."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source_dir)
+
+
 def land(spark: SparkSession, source_dir: str, schema: StructType, landing: Landing, *,
-         derive: Callable[[DataFrame], DataFrame] | None = None, max_files_per_trigger: int = 1) -> int:
+         derive: Callable[[DataFrame], DataFrame] | None = None, max_files_per_trigger: int | None = None) -> int:
     """Land every file that has arrived in ``source_dir``; returns the batches run."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = _arrivals(spark, source_dir, schema, max_files_per_trigger)
     if derive:
         stream = derive(stream)
     stream = stream.withColumn(LANDED_AT, F.current_timestamp())
@@ -106,7 +112,7 @@ def apply_landed(spark: SparkSession, landed: DataFrame, t: Target,
 
 def stream_into(spark: SparkSession, source_dir: str, schema: StructType, landing: Landing, t: Target,
                 apply: Callable[[DataFrame, DataFrame], None], *,
-                derive: Callable[[DataFrame], DataFrame] | None = None, max_files_per_trigger: int = 1) -> int:
+                derive: Callable[[DataFrame], DataFrame] | None = None, max_files_per_trigger: int | None = None) -> int:
     """Land what has arrived, then apply it to ``t``; returns the landing batches run."""
     batches = land(spark, source_dir, schema, landing, derive=derive, max_files_per_trigger=max_files_per_trigger)
     apply_landed(spark, read_landed(spark, landing, schema, derive), t, apply)
@@ -114,14 +120,14 @@ def stream_into(spark: SparkSession, source_dir: str, schema: StructType, landin
 
 
 def dedup_stream(spark: SparkSession, source_dir: str, schema: StructType, sink: Landing, *, key: list[str],
-                 event_time: str, delay: str, max_files_per_trigger: int = 1) -> int:
+                 event_time: str, delay: str, max_files_per_trigger: int | None = None) -> int:
     """Stream rows into ``sink`` dropping repeats of ``key`` within ``delay`` of event time.
 
     State is kept only for keys inside the watermark, so it stays bounded;
     rows later than the watermark are discarded, and rows without an event
     time cannot be placed and are dropped.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = _arrivals(spark, source_dir, schema, max_files_per_trigger)
     deduped = (stream.where(F.col(event_time).isNotNull()).withWatermark(event_time, delay)
                .dropDuplicatesWithinWatermark(key))
     writer = (deduped.writeStream.format("parquet").outputMode("append")
