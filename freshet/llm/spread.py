@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from freshet.session import scratch_path
 
@@ -30,3 +30,15 @@ def join_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner", spre
     part = F.pmod(F.xxhash64(*[c for c in many.columns if c != key]), F.lit(spread)).cast("int")
     copies = one.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     return many.withColumn("_part", part).join(copies, [key, "_part"], how).drop("_part")
+
+
+def with_group(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Each row with the ``aggregates`` over all rows of its key, dealing a key's rows to up to ``SPREAD`` tasks.
+
+    A key's aggregates are repeated only for the tasks that hold rows of it,
+    so keys with few rows cost few copies.  Rows without a key get nulls.
+    """
+    parts = rows.withColumn("_part", F.pmod(F.xxhash64(*[c for c in rows.columns if c != key]), F.lit(SPREAD)).cast("int"))
+    groups = parts.groupBy(key).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _part))").alias("_held"))
+    held = F.filter(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda part: F.getbit("_held", part) == 1)
+    return parts.join(groups.withColumn("_part", F.explode(held)).drop("_held"), [key, "_part"], "left").drop("_part")
