@@ -1,5 +1,8 @@
 """Event-log tables: buffered, deduplicating and overwrite runs against their stated results."""
 
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from freshet.operators.schema import SchemaChangeError
@@ -74,11 +77,18 @@ def test_append_rejects_changed_schema(spark, small):
 
 
 def test_clustered_files_are_sorted_ranges(spark, small):
-    df = ev.event_log_clustered(spark, small)
-    from pyspark.sql import functions as F
-    per_file = df.withColumn("f", F.input_file_name()).groupBy("f").agg(
-        F.min(F.struct("event_date", "user_id")).alias("lo"), F.max(F.struct("event_date", "user_id")).alias("hi"))
-    assert per_file.count() >= 1
+    """Every file is sorted by date and user, and files of one run cover ranges that don't overlap."""
+    runs = {}
+    for path in ev.event_log_clustered(spark, small).inputFiles():
+        rows = pq.ParquetFile(unquote(urlparse(path).path)).read(["event_date", "user_id", "processed_at"]).to_pylist()
+        keys = [tuple((r[c] is not None, str(r[c])) for c in ("event_date", "user_id")) for r in rows]
+        assert keys == sorted(keys), path
+        if rows:
+            runs.setdefault(rows[0]["processed_at"], []).append((keys[0], keys[-1]))
+    assert len(runs) == 2
+    for ranges in runs.values():
+        ranges.sort()
+        assert all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
 
 
 def test_compaction_reduces_files_and_keeps_rows(spark, small):
