@@ -168,17 +168,19 @@ def event_log_clustered(spark: SparkSession, folder: str) -> DataFrame:
     return tbl.read(spark, _two_runs(spark, folder, t))
 
 
+#: Parts in which the recent rows are written before compaction; each partition then has several small files.
+SMALL_PARTS = 16
+
+
 def event_log_compact(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the recent partitions of a log written in many small files."""
-    t = event_log_target(spark, "event_log_compact")
-    previous = spark.conf.get("spark.sql.files.maxRecordsPerFile")
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", "200")
-    try:
-        _two_runs(spark, folder, t)
-    finally:
-        spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
+    """Compact the recent partitions of a log after writing each of them in many small files."""
+    t = _two_runs(spark, folder, event_log_target(spark, "event_log_compact"))
     first = (SECOND_RUN.date() - dt.timedelta(days=7)).isoformat()
-    maintenance.compact(spark, t, lambda v: v != tbl.NULL_PARTITION and v >= first)
+    recent = sorted(v for v in tbl.partition_folders(spark, t) if v != tbl.NULL_PARTITION and v >= first)
+    rows = tbl.read(spark, t).where(tbl.in_partitions("event_date", recent))
+    scattered = rows.repartition(SMALL_PARTS, F.xxhash64(*rows.columns))
+    tbl.replace(spark, scattered, t, recent, laid_out=True, keeps_rows=True)
+    maintenance.compact(spark, t, recent.__contains__)
     return tbl.read(spark, t)
 
 
