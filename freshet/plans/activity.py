@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.values import money_sum
@@ -33,13 +33,14 @@ from freshet.sources.table import Target
 FUNNEL_STEPS = {"num_purchases": "purchase", "num_views": "view", "num_cart_adds": "add_to_cart"}
 
 
-def user_activity(src: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per (event_date, user_id, event_name): counts, amount and time span."""
+def user_activity(src: DataFrame, as_of: dt.datetime, *more: Column) -> DataFrame:
+    """Per (event_date, user_id, event_name): counts, amount, time span, and ``more`` measures."""
     return src.groupBy("event_date", "user_id", "event_name").agg(
         F.count(F.lit(1)).alias("event_count"),
         money_sum("amount").alias("total_amount"),
         F.min("event_timestamp").alias("first_event"),
         F.max("event_timestamp").alias("last_event"),
+        *more,
     ).withColumn("processed_at", stamp(as_of))
 
 
@@ -145,6 +146,18 @@ def event_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return tbl.read(spark, t).select("event_hour", "event_name", "event_count", "total_amount")
 
 
+def user_activity_redefined(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily user activity that trades its amount for a product count in the second run; the whole table follows."""
+    t = prepare(spark, "user_activity_redefined", "event_date", ("user_id", "event_name"))
+    src = load(spark, folder, "app_events")
+    activity_run(spark, arrived_before(src, "ingested_at", FIRST_RUN), t, FIRST_RUN, full=True)
+    recent = trailing_days(src, "event_date", 1, SECOND_RUN)
+    inc = user_activity(recent, SECOND_RUN, F.count_distinct("product_id").alias("num_products"))
+    kept = [c for c in inc.columns if c not in ("total_amount", "num_products")]
+    insert_overwrite(spark, inc.select(*kept, "num_products"), t, on_schema_change="sync_all_columns")
+    return tbl.read(spark, t)
+
+
 # --------------------------------------------------------------------------
 # The same results stated as single SELECTs over the raw tables (DuckDB).
 
@@ -203,3 +216,10 @@ second_run AS ({_hourly_sql(
 SELECT * FROM first_run WHERE event_hour < TIMESTAMPTZ '2026-03-29 22:00:00+00'
 UNION ALL SELECT * FROM second_run
 """
+
+REDEFINED_ACTIVITY_SQL = f"""
+SELECT a.* EXCLUDE (total_amount), p.num_products FROM ({USER_ACTIVITY_SQL}) a LEFT JOIN (
+  SELECT event_date, user_id, event_name, count(DISTINCT product_id) AS num_products
+  FROM app_events WHERE event_date >= DATE '2026-03-31' GROUP BY 1, 2, 3) p
+ON p.event_date = a.event_date AND p.user_id IS NOT DISTINCT FROM a.user_id AND p.event_name IS NOT DISTINCT FROM a.event_name
+"""

@@ -56,7 +56,7 @@ def with_key(df: DataFrame) -> DataFrame:
 
 
 def upsert_run(spark: SparkSession, feed: DataFrame, t: Target, as_of: dt.datetime, *, full: bool = False,
-               hashed: bool = False, exclude: bool = False, buffer_minutes: int = 0,
+               hashed: bool = False, exclude: bool = False, null_safe: bool = False, buffer_minutes: int = 0,
                hooks: RunHooks = NO_HOOKS, publish_chunk: int | None = None) -> None:
     """One run of the customer merge.
 
@@ -66,15 +66,18 @@ def upsert_run(spark: SparkSession, feed: DataFrame, t: Target, as_of: dt.dateti
     dimension is empty, for the hashed form).  ``hashed`` merges on an MD5
     surrogate key and replaces every column; otherwise the contact columns
     are updated (as an update list, or as its complement with ``exclude``).
+    With ``null_safe`` a missing id is a customer like any other.
     """
     versions = customer_versions(feed)
     if full or not tbl.ready(spark, t):
-        rows = latest_versions(versions.where(F.col("updated_at") < ts_literal(as_of)))
+        rows = versions.where(F.col("updated_at") < ts_literal(as_of))
+        rows = latest_per_key(rows, ["customer_id"], VERSION_ORDER) if null_safe else latest_versions(rows)
         rows = rows.withColumn("last_processed_at", stamp(as_of))
         full_refresh(spark, with_key(rows) if hashed else rows, t)
         return
     mark = tbl.high_water_mark(spark, t, "updated_at")
-    picked = after_high_water(versions.where(F.col("customer_id").isNotNull()), "updated_at", mark,
+    known = versions if null_safe else versions.where(F.col("customer_id").isNotNull())
+    picked = after_high_water(known, "updated_at", mark,
                               buffer_minutes=buffer_minutes, default=EPOCH if hashed else None)
     inc = picked.withColumn("last_processed_at", stamp(as_of))
     if hashed:
@@ -85,7 +88,7 @@ def upsert_run(spark: SparkSession, feed: DataFrame, t: Target, as_of: dt.dateti
               order_by=VERSION_ORDER, hooks=hooks, publish_chunk=publish_chunk)
     else:
         merge(spark, inc, t, ["customer_id"], update_columns=CONTACT_COLUMNS, order_by=VERSION_ORDER,
-              hooks=hooks, publish_chunk=publish_chunk)
+              null_safe=null_safe, hooks=hooks, publish_chunk=publish_chunk)
 
 
 def dimension_target(spark: SparkSession, name: str, hashed: bool = False) -> Target:
@@ -145,6 +148,18 @@ def customer_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return state_as_of(feed, ["customer_id"], "updated_at", ts_literal(STATE_INSTANT), VERSION_ORDER)
 
 
+NULL_SAFE_FIRST_RUN = dt.datetime(2026, 1, 1)
+
+
+def customer_upsert_null_safe(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge in which missing ids match each other, so at most one customer has none."""
+    t = dimension_target(spark, "customer_upsert_null_safe")
+    feed = load(spark, folder, "customer_feed")
+    upsert_run(spark, feed, t, NULL_SAFE_FIRST_RUN, full=True, null_safe=True)
+    upsert_run(spark, feed, t, SECOND_RUN, null_safe=True)
+    return tbl.read(spark, t)
+
+
 # --------------------------------------------------------------------------
 # The same results stated as single SELECTs over the raw tables (DuckDB).
 
@@ -155,11 +170,11 @@ _CLEAN = """SELECT DISTINCT customer_id, NULLIF(customer_name, 'NULL') AS custom
        signup_date, updated_at FROM customer_feed"""
 
 
-def _latest(src: str) -> str:
+def _latest(src: str, where: str = "customer_id IS NOT NULL") -> str:
     return f"""SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, email DESC NULLS LAST, customer_name DESC NULLS LAST,
              phone DESC NULLS LAST, country DESC NULLS LAST, signup_date DESC NULLS LAST) AS rn
-  FROM {src} WHERE customer_id IS NOT NULL) WHERE rn = 1"""
+  FROM {src} WHERE {where}) WHERE rn = 1"""
 
 
 def upsert_steps_sql(buffer: str, default_mark: str | None) -> str:
@@ -219,3 +234,17 @@ SELECT customer_id, customer_name, email, phone, country, signup_date, updated_a
   FROM customer_feed
   WHERE customer_id IS NOT NULL AND updated_at <= TIMESTAMPTZ '2026-02-15 00:00:00+00') WHERE rn = 1
 """
+
+_EARLY = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+NULL_SAFE_UPSERT_SQL = f"""
+WITH named AS (SELECT * FROM ({_CLEAN}) WHERE customer_name IS NOT NULL),
+first_run AS ({_latest("named", f"updated_at < {_EARLY}")}),
+second_run AS ({_latest("named", "updated_at > (SELECT max(updated_at) FROM first_run)")})
+SELECT *, {_EARLY} AS last_processed_at FROM first_run o
+WHERE NOT EXISTS (SELECT 1 FROM second_run n WHERE n.customer_id IS NOT DISTINCT FROM o.customer_id)
+UNION ALL
+SELECT n.customer_id, n.customer_name, n.email, n.phone, n.country,
+       CASE WHEN o.updated_at IS NULL THEN n.signup_date ELSE o.signup_date END, n.updated_at,
+       CASE WHEN o.updated_at IS NULL THEN {_SECOND} ELSE {_EARLY} END
+FROM second_run n LEFT JOIN first_run o ON o.customer_id IS NOT DISTINCT FROM n.customer_id
+"""

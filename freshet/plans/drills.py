@@ -94,12 +94,12 @@ def sales_daily_restart(spark: SparkSession, folder: str) -> DataFrame:
 FAILING_WINDOW = dt.datetime(2026, 3, 15)
 
 
-def _failing_window(transform, bad: dt.datetime):
+def _failing_window(transform, column: str, bad: dt.datetime):
     """A transform that raises inside Spark for rows of one window."""
     def failing(rows: DataFrame) -> DataFrame:
         out = transform(rows)
-        boom = F.raise_error(F.lit(f"window {bad:%Y-%m-%d} failed")).cast("string")
-        return out.withColumn("event_id", F.when(F.col("batch_day") == ts_literal(bad), boom)
+        boom = F.raise_error(F.lit(f"window {bad:%Y-%m-%d %H:%M} failed")).cast("string")
+        return out.withColumn("event_id", F.when(F.col(column) == ts_literal(bad), boom)
                               .otherwise(F.col("event_id")))
     return failing
 
@@ -111,9 +111,27 @@ def microbatch_window_failure(spark: SparkSession, folder: str) -> DataFrame:
     t = prepare(spark, "microbatch_window_failure", b.window_column)
     src = load(spark, folder, "app_events")
     first = arrived_before(src, "ingested_at", FIRST_RUN)
-    bad = _failing_window(microbatch_log.windowed_rows(b, FIRST_RUN), FAILING_WINDOW)
+    bad = _failing_window(microbatch_log.windowed_rows(b, FIRST_RUN), b.window_column, FAILING_WINDOW)
     microbatch_log.batch_run(spark, first, t, b, FIRST_RUN, model_name=name, full=True, transform=bad,
                              keep_going=True)
     microbatch_log.batch_run(spark, first, t, b, FIRST_RUN, model_name=name, only_failed=True)
     microbatch_log.batch_run(spark, src, t, b, SECOND_RUN, model_name=name)
     return tbl.read(spark, t)
+
+FAILING_HOUR = dt.datetime(2026, 3, 29, 18)
+RETRY_RUN = dt.datetime(2026, 3, 31)
+
+
+def microbatch_hourly_window_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly microbatch where one hour fails in the first run and is retried alone a day later."""
+    name = "event_log_hourly"
+    b = microbatch_log.HOURLY
+    t = prepare(spark, "microbatch_hourly_window_failure", b.window_column)
+    src = load(spark, folder, "app_events")
+    bad = _failing_window(microbatch_log.windowed_rows(b, FIRST_RUN, with_run_text=False), b.window_column, FAILING_HOUR)
+    microbatch_log.batch_run(spark, arrived_before(src, "ingested_at", FIRST_RUN), t, b, FIRST_RUN, model_name=name,
+                             full=True, transform=bad, keep_going=True)
+    microbatch_log.batch_run(spark, arrived_before(src, "ingested_at", RETRY_RUN), t, b, RETRY_RUN, model_name=name,
+                             only_failed=True)
+    microbatch_log.batch_run(spark, src, t, b, SECOND_RUN, model_name=name)
+    return tbl.read(spark, t)

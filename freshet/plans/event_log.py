@@ -18,6 +18,7 @@ Partitioned logs split on ``event_date`` and keep rows ordered by
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from freshet.sources import table as tbl
 from freshet.sources.inputs import EVENT_COLUMNS, load
 from freshet.sources.table import NO_HOOKS, RunHooks, Target
 
+_log = logging.getLogger(__name__)
+
 BUFFER_MINUTES = 10
 LOG_PARTITION = "event_date"
 LOG_CLUSTER = ("user_id", "event_name")
@@ -190,6 +193,15 @@ def event_log_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.analyze(spark, t)
 
 
+def event_log_recent(spark: SparkSession, folder: str) -> DataFrame:
+    """The buffered log's trailing week, scanning (and logging) only the partitions of those dates."""
+    t = _two_runs(spark, folder, event_log_target(spark, "event_log_recent"))
+    first = (SECOND_RUN.date() - dt.timedelta(days=7)).isoformat()
+    scanned = sorted(v for v in tbl.partition_folders(spark, t) if v != tbl.NULL_PARTITION and v >= first)
+    _log.info("Reading event_date partitions %s", ", ".join(scanned))
+    return trailing_days(tbl.read(spark, t), "event_date", 7, SECOND_RUN)
+
+
 # --------------------------------------------------------------------------
 # The same results stated as single SELECTs over the raw tables (DuckDB
 # dialect), used by the tests to check the incremental runs above.
@@ -244,3 +256,5 @@ WHERE event_date IS NULL OR event_date NOT IN (SELECT event_date FROM second_run
 UNION ALL
 SELECT {_COLS}, {_SECOND} AS processed_at FROM second_run
 """
+
+RECENT_EVENTS_SQL = f"SELECT * FROM ({BUFFERED_APPEND_SQL}) WHERE event_date >= DATE '2026-03-25'"

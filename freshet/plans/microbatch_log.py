@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.microbatch import Batching, failed_windows, pending_windows, run_microbatch
@@ -100,19 +100,43 @@ def microbatch_range_rerun(spark: SparkSession, folder: str) -> DataFrame:
 def microbatch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: source rows, rows in the microbatch log, and the rows missing."""
     t = _two_runs(spark, folder, "microbatch_reconcile", DAILY)
-    day = F.to_date("event_timestamp").alias("event_day")
-    src = load(spark, folder, "app_events").where(F.col("event_timestamp").isNotNull()) \
-        .groupBy(day).agg(F.count(F.lit(1)).alias("source_rows"))
-    got = tbl.read(spark, t).where(F.col("event_timestamp").isNotNull()) \
-        .groupBy(day).agg(F.count(F.lit(1)).alias("target_rows"))
-    both = src.join(got, "event_day", "full_outer")
+    return _reconciled(load(spark, folder, "app_events"), tbl.read(spark, t), F.to_date("event_timestamp").alias("event_day"), "event_day")
+
+
+def event_log_hourly_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: source rows, rows in the hourly log, and the rows missing."""
+    t = _two_runs(spark, folder, "event_log_hourly_reconcile", HOURLY)
+    return _reconciled(load(spark, folder, "app_events"), tbl.read(spark, t), F.date_trunc("HOUR", "event_timestamp").alias("event_hour"), "event_hour")
+
+
+def _reconciled(source: DataFrame, target: DataFrame, group: Column, name: str) -> DataFrame:
+    """Row counts of both sides per ``group`` of event time; rows without an event time are ignored."""
+    count = lambda df, side: df.where(F.col("event_timestamp").isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias(side))
+    both = count(source, "source_rows").join(count(target, "target_rows"), name, "full_outer")
     return both.select(
-        "event_day",
+        name,
         F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
         F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
     ).withColumn("missing_rows", F.col("source_rows") - F.col("target_rows"))
 
 
+def microbatch_repair_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily log of an external run log's windows, with exactly the failed ones loaded by a later repair."""
+    name = "event_log_microbatch"
+    t = prepare(spark, "microbatch_repair_run", DAILY.window_column)
+    log = load(spark, folder, "batch_log").where(F.col("model_name") == name) \
+        .withColumn("window_start", F.date_trunc("DAY", "window_start"))
+    days = lambda df: {dt.datetime.fromisoformat(r[0]) for r in df.select(F.col("window_start").cast("string")).distinct().collect()}
+    failed = days(failed_windows(log))
+    src = load(spark, folder, "app_events")
+    run = lambda rows, as_of, windows, **kw: batch_run(
+        spark, rows, t, DAILY, as_of, model_name=name, windows=sorted(windows),
+        transform=windowed_rows(DAILY, as_of, with_run_text=False), **kw)
+    run(arrived_before(src, "ingested_at", FIRST_RUN), FIRST_RUN, days(log) - failed, full=True)
+    run(src, SECOND_RUN, failed)
+    return tbl.read(spark, t)
+
+
 def microbatch_resume_windows(spark: SparkSession, folder: str) -> DataFrame:
     """From the external run log: the windows each model's next run must process."""
     prepare(spark, "microbatch_resume_windows")
@@ -166,14 +190,38 @@ UNION ALL
              "2026-04-02 00:00:00", True)}
 """
 
-RECONCILE_SQL = f"""
-WITH src AS (SELECT CAST(event_timestamp AS DATE) AS event_day, count(*) AS source_rows
+
+def _reconcile_sql(unit: str, group: str, target: str) -> str:
+    return f"""
+WITH src AS (SELECT {group} AS event_{unit}, count(*) AS source_rows
              FROM app_events WHERE event_timestamp IS NOT NULL GROUP BY 1),
-tgt AS (SELECT CAST(event_timestamp AS DATE) AS event_day, count(*) AS target_rows
-        FROM ({DAILY_WINDOWS_SQL}) GROUP BY 1)
-SELECT coalesce(s.event_day, t.event_day) AS event_day, coalesce(source_rows, 0) AS source_rows,
+tgt AS (SELECT {group} AS event_{unit}, count(*) AS target_rows FROM ({target}) GROUP BY 1)
+SELECT coalesce(s.event_{unit}, t.event_{unit}) AS event_{unit}, coalesce(source_rows, 0) AS source_rows,
        coalesce(target_rows, 0) AS target_rows, coalesce(source_rows, 0) - coalesce(target_rows, 0) AS missing_rows
-FROM src s FULL OUTER JOIN tgt t ON s.event_day = t.event_day
+FROM src s FULL OUTER JOIN tgt t ON s.event_{unit} = t.event_{unit}
+"""
+
+
+RECONCILE_SQL = _reconcile_sql("day", "CAST(event_timestamp AS DATE)", DAILY_WINDOWS_SQL)
+HOURLY_RECONCILE_SQL = _reconcile_sql("hour", "date_trunc('hour', event_timestamp)", HOURLY_WINDOWS_SQL)
+
+_FAILED_HOUR = _ts("2026-03-29 18:00:00")
+HOURLY_RETRY_SQL = f"""
+SELECT * FROM ({HOURLY_WINDOWS_SQL}) WHERE batch_hour <> {_FAILED_HOUR}
+UNION ALL
+{_window_sql("hour", f"date_trunc('hour', event_timestamp) = {_FAILED_HOUR} AND ingested_at < {_ts('2026-03-31 00:00:00')}",
+             "2026-03-31 00:00:00", False)}
+"""
+
+REPAIRED_WINDOWS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT date_trunc('day', window_start) AS batch_day, status, row_number() OVER (
+      PARTITION BY date_trunc('day', window_start) ORDER BY finished_at DESC NULLS LAST, run_id DESC) AS rn
+    FROM batch_log WHERE model_name = 'event_log_microbatch') WHERE rn = 1)
+SELECT {_COLS}, batch_day, CASE WHEN status = 'error' THEN {_ts('2026-04-01 00:00:00')} ELSE {_ts('2026-03-30 00:00:00')} END AS processed_at
+FROM app_events JOIN latest ON batch_day = date_trunc('day', event_timestamp)
+WHERE status = 'error' OR ingested_at < {_ts('2026-03-30 00:00:00')}
 """
 
 RESUME_WINDOWS_SQL = """

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.keys import surrogate_key
@@ -35,8 +35,8 @@ CUSTOMER_DAYS = 3
 LINE_ORDER = ["updated_at", "quantity", "total_amount"]
 
 
-def daily_summary(src: DataFrame, as_of: dt.datetime | None) -> DataFrame:
-    """Per sale_date: distinct customers and sales, revenue figures, units, last update."""
+def daily_summary(src: DataFrame, as_of: dt.datetime | None, *more: Column) -> DataFrame:
+    """Per sale_date: distinct customers and sales, revenue figures, units, last update, and ``more`` measures."""
     out = src.groupBy("sale_date").agg(
         F.count_distinct("customer_id").alias("num_customers"),
         F.count_distinct("sale_id").alias("num_transactions"),
@@ -46,6 +46,7 @@ def daily_summary(src: DataFrame, as_of: dt.datetime | None) -> DataFrame:
         F.max("total_amount").alias("max_transaction"),
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
         F.max("updated_at").alias("last_updated"),
+        *more,
     )
     return out.withColumn("calculated_at", stamp(as_of)) if as_of else out
 
@@ -233,6 +234,56 @@ def sales_customer_day_key(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.withColumn("day_customer_sk", surrogate_key("sale_date", "customer_id"))
 
 
+def sales_daily_new_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary that gains a product count in its second run; older dates hold null there."""
+    t = summary_target(spark, "sales_daily_new_measure")
+    sales = load(spark, folder, "sales_detail")
+    summary_run(spark, updated_before(sales, FIRST_RUN), t, FIRST_RUN, full=True)
+    recent = trailing_days(sales, "sale_date", SUMMARY_DAYS, SECOND_RUN)
+    inc = daily_summary(recent, SECOND_RUN, F.count_distinct("product_id").alias("num_products"))
+    delete_insert(spark, inc, t, ["sale_date"], on_schema_change="append_new_columns")
+    return tbl.read(spark, t)
+
+
+def sales_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that a merge inserted or changed, with the date each had before, for tables built on them."""
+    t = prepare(spark, "sales_line_changes", "sale_date", ("sale_id",))
+    lines = load(spark, folder, "sales_line_feed")
+    line_run(spark, updated_before(lines, FIRST_RUN), t, full=True)
+    before = tbl.materialize(spark, tbl.read(spark, t), t.root + "_after_first_run")
+    line_run(spark, lines, t)
+    old = before.select(*[F.col(c).alias(f"old_{c}") for c in SALE_COLUMNS])
+    same_line = F.col("sale_id").eqNullSafe(F.col("old_sale_id")) & F.col("product_id").eqNullSafe(F.col("old_product_id"))
+    both = tbl.read(spark, t).join(old, same_line, "left")
+    equal = F.lit(True)
+    for c in SALE_COLUMNS:
+        equal = equal & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    kind = F.when(F.col("old_updated_at").isNull(), "insert").otherwise("update")
+    return both.where(~equal).select(kind.alias("change_type"), *SALE_COLUMNS, F.col("old_sale_date").alias("previous_sale_date"))
+
+
+def country_periods(feed: DataFrame) -> DataFrame:
+    """Each customer's country from one version (``since``) to the next (``until``)."""
+    known = feed.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
+    versions = known.groupBy(F.col("customer_id").alias("holder"), F.col("updated_at").alias("since")).agg(F.max(F.struct("email", "country")).alias("v"))
+    until = F.lead("since").over(Window.partitionBy("holder").orderBy("since"))
+    return versions.select("holder", "since", until.alias("until"), F.nullif(F.col("v.country"), F.lit("NULL")).alias("country"))
+
+
+def sales_market_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue by product category and by the customer's country at the time of sale."""
+    prepare(spark, "sales_market_daily")
+    sales = load(spark, folder, "sales_detail").select("sale_id", "customer_id", "sale_date", "product_id", "quantity", "total_amount", "created_at")
+    held = (F.col("customer_id") == F.col("holder")) & (F.col("created_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("created_at") < F.col("until")))
+    categories = load(spark, folder, "products").groupBy("product_id").agg(F.max("category").alias("category"))
+    placed = sales.join(country_periods(load(spark, folder, "customer_feed")), held, "left").join(categories, "product_id", "left")
+    return placed.groupBy("sale_date", "country", "category").agg(
+        F.count_distinct("sale_id").alias("num_transactions"),
+        money_sum("total_amount").alias("total_revenue"),
+        F.sum("quantity").cast("bigint").alias("total_units_sold"),
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results stated as single SELECTs over the raw tables (DuckDB).
 
@@ -346,3 +397,31 @@ DAY_CUSTOMER_KEY_SQL = f"""
 SELECT sale_date, customer_id, md5({_encoded_part("sale_date")} || {_encoded_part("customer_id")}) AS day_customer_sk
 FROM (SELECT DISTINCT sale_date, customer_id FROM sales_detail)
 """
+
+NEW_MEASURE_SQL = f"""
+SELECT s.*, p.num_products FROM ({SALES_DAILY_SQL}) s LEFT JOIN (
+  SELECT sale_date, count(DISTINCT product_id) AS num_products FROM sales_detail
+  WHERE sale_date >= DATE '2026-03-25' GROUP BY 1) p ON p.sale_date = s.sale_date
+"""
+
+_LINE_COLS = ", ".join(f"n.{c}" for c in SALE_COLUMNS)
+SALE_LINE_CHANGES_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM sales_line_feed),
+o AS ({_LATEST_LINE.format(where=f"updated_at < {_FIRST}")}),
+n AS ({_LATEST_LINE.format(where="updated_at > (SELECT max(updated_at) FROM o)")})
+SELECT CASE WHEN o.sale_id IS NULL THEN 'insert' ELSE 'update' END AS change_type, {_LINE_COLS}, o.sale_date AS previous_sale_date
+FROM n LEFT JOIN o ON n.sale_id = o.sale_id AND n.product_id = o.product_id
+"""
+
+MARKET_DAILY_SQL = """
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY email DESC NULLS LAST, country DESC NULLS LAST) AS rn
+    FROM customer_feed WHERE customer_id IS NOT NULL) WHERE rn = 1),
+p AS (SELECT product_id, max(category) AS category FROM products GROUP BY 1)
+SELECT s.sale_date, NULLIF(v.country, 'NULL') AS country, p.category, count(DISTINCT s.sale_id) AS num_transactions,
+       sum(s.total_amount) AS total_revenue, CAST(sum(s.quantity) AS BIGINT) AS total_units_sold
+FROM sales_detail s ASOF LEFT JOIN v ON s.customer_id = v.customer_id AND s.created_at >= v.updated_at
+LEFT JOIN p ON p.product_id = s.product_id
+GROUP BY 1, 2, 3
+"""
