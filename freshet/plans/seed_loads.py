@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators.select import latest_per_key
 from freshet.operators.strategies import full_refresh, merge
-from freshet.plans.common import prepare, union_all
+from freshet.plans.common import prepare
 from freshet.sources import seeds
 from freshet.sources import table as tbl
 from freshet.sources.inputs import PRODUCT_COLUMNS, load
@@ -59,9 +59,7 @@ def seed_load_events(spark: SparkSession, folder: str) -> DataFrame:
 def seed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed seed line the four loads rejected, with the reason."""
     t = prepare(spark, "seed_quarantine")
-    lines = load(spark, folder, "seed_lines")
-    bad = union_all([seeds.load_seed(lines, k)[1] for k in seeds.KINDS])
-    full_refresh(spark, bad, t)
+    full_refresh(spark, seeds.rejected(load(spark, folder, "seed_lines")), t)
     return tbl.read(spark, t)
 
 

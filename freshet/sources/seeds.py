@@ -96,22 +96,21 @@ def _typed(value: Column, kind: str) -> Column:
     raise ValueError(f"unsupported seed type {kind}")
 
 
-def parse_seed(lines: DataFrame, kind: SeedKind) -> DataFrame:
-    """Every data line of ``kind``'s files with its typed columns and a verdict.
-
-    Columns: ``file_name, line_no, line``, the declared columns, and
-    ``reason`` (null for good lines, else 'field_count' or 'bad_value').
-    """
-    mine = lines.where(F.col("file_name").contains(kind.marker))
+def _fields(lines: DataFrame) -> DataFrame:
+    """Data lines with their text, raw fields and unquoted values (``_text``, ``_raw``, ``_v``)."""
     text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")) \
         .otherwise(F.col("line"))
-    body = mine.withColumn("_text", text).where((F.col("line_no") != 1) & (F.col("_text") != ""))
+    body = lines.withColumn("_text", text).where((F.col("line_no") != 1) & (F.col("_text") != ""))
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_PATTERN), 1)
     quoted = lambda f: f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
     unquoted = F.transform(raw, lambda f: F.when(
         quoted(f), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
     values = F.transform(unquoted, lambda v: F.when((v == "") | (v == NULL_TEXT), F.lit(None)).otherwise(v))
-    parsed = body.withColumn("_raw", raw).withColumn("_v", values)
+    return body.withColumn("_raw", raw).withColumn("_v", values)
+
+
+def _judged(kind: SeedKind) -> tuple[list[Column], Column]:
+    """The typed columns of a line of ``kind``, and why it is bad (null for good lines)."""
     n = len(kind.columns)
     typed, broken = [], F.lit(False)
     for i, (name, kind_name) in enumerate(kind.columns):
@@ -125,9 +124,26 @@ def parse_seed(lines: DataFrame, kind: SeedKind) -> DataFrame:
         F.when(F.size("_raw") != n, F.lit("field_count"))
         .when(malformed | broken, F.lit("bad_value"))
     )
+    return typed, reason
+
+
+def parse_seed(lines: DataFrame, kind: SeedKind) -> DataFrame:
+    """Every data line of ``kind``'s files with its typed columns and a verdict.
+
+    Columns: ``file_name, line_no, line``, the declared columns, and
+    ``reason`` (null for good lines, else 'field_count' or 'bad_value').
+    """
+    typed, reason = _judged(kind)
+    parsed = _fields(lines.where(F.col("file_name").contains(kind.marker)))
     return parsed.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
 
 
+def rejected(lines: DataFrame) -> DataFrame:
+    """The bad lines of all seed kinds with their reasons, from one pass over ``lines``."""
+    reason = F.coalesce(*[F.when(F.col("file_name").contains(k.marker), _judged(k)[1]) for k in KINDS])
+    return _fields(lines).select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def load_seed(lines: DataFrame, kind: SeedKind) -> tuple[DataFrame, DataFrame]:
     """(typed good rows, quarantined bad lines) of one seed kind."""
     parsed = parse_seed(lines, kind)

@@ -24,7 +24,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -57,13 +57,20 @@ def _arrivals(spark: SparkSession, source_dir: str, schema: StructType, max_file
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source_dir)
 
 
+def _stamp(spark: SparkSession, landing: Landing, schema: StructType,
+           derive: Callable[[DataFrame], DataFrame] | None) -> Column:
+    """The micro-batch time, but later than all that has landed: a clock set back must not hide rows."""
+    last = read_landed(spark, landing, schema, derive).agg(F.max(F.unix_micros(LANDED_AT))).first()[0]
+    return F.current_timestamp() if last is None else F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(last + 1)))
+
+
 def land(spark: SparkSession, source_dir: str, schema: StructType, landing: Landing, *,
          derive: Callable[[DataFrame], DataFrame] | None = None, max_files_per_trigger: int | None = None) -> int:
     """Land every file that has arrived in ``source_dir``; returns the batches run."""
     stream = _arrivals(spark, source_dir, schema, max_files_per_trigger)
     if derive:
         stream = derive(stream)
-    stream = stream.withColumn(LANDED_AT, F.current_timestamp())
+    stream = stream.withColumn(LANDED_AT, _stamp(spark, landing, schema, derive))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", landing.checkpoint).trigger(availableNow=True))
     if landing.partition_by:

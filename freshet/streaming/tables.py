@@ -22,7 +22,6 @@ from freshet.operators.strategies import append_rows, insert_overwrite, merge
 from freshet.plans.activity import funnel
 from freshet.plans.customers import VERSION_ORDER, customer_versions
 from freshet.plans.sales import daily_summary
-from freshet.sources import table as tbl
 from freshet.sources.inputs import EVENT_COLUMNS
 from freshet.sources.table import Target
 
@@ -42,8 +41,10 @@ def unique_events(spark: SparkSession, t: Target) -> Apply:
 
 
 def _touched(new: DataFrame, all_rows: DataFrame, col: str) -> DataFrame:
-    dates = tbl.partition_values(new, col)
-    return all_rows.where(tbl.in_partitions(col, dates))
+    """All rows with a date that ``new`` has; typed values, which Spark pushes to the scan."""
+    dates = [r[0] for r in new.select(col).distinct().collect()]
+    same = F.col(col).isin([d for d in dates if d is not None])
+    return all_rows.where(same | F.col(col).isNull() if None in dates else same)
 
 
 def funnel_by_touched_dates(spark: SparkSession, t: Target) -> Apply:
