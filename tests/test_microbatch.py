@@ -42,7 +42,7 @@ def test_failed_window_is_logged_and_writes_nothing(spark, small):
     t = mb.prepare(spark, "fail_log", b.window_column)
     src = mb.load(spark, small, "app_events")
     first = mb.arrived_before(src, "ingested_at", mb.FIRST_RUN)
-    bad = drills._failing_window(mb.windowed_rows(b, mb.FIRST_RUN), drills.FAILING_WINDOW)
+    bad = drills._failing_window(mb.windowed_rows(b, mb.FIRST_RUN), "batch_day", drills.FAILING_WINDOW)
     mb.batch_run(spark, first, t, b, mb.FIRST_RUN, model_name="m", full=True, transform=bad, keep_going=True)
     log = read_run_log(spark, t)
     errors = log.where("status = 'error'").select(F.col("window_start").cast("string")).collect()
