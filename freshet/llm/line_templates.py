@@ -10,6 +10,14 @@ leading tokens, then its remaining tokens with variable fields generalised:
   templates, one fixing its even positions and one its odd positions, so
   pieces that differ in fields of one kind of position meet in the other.
 
+Short pieces recur by chance inside running text.  They are compared by their
+exact text, together with neighbouring pieces up to a least length, or as the
+whole line if that is shorter.
+
+Passages that begin or end within sentences are found by runs of words: of the
+runs that start in any stretch of a text, the one with the least hash is
+compared, so two texts that share a long passage compare the same runs of it.
+
 A template met in several documents is recurring.  Its pieces stay in the
 first of these documents and are dropped from the others.
 """
@@ -26,36 +34,37 @@ from freshet.llm.spread import join_one, keep
 from freshet.llm.tokens import Slab, SpanHasher, mix, running, slabs
 from freshet.sources.inputs import load
 
-#: Pieces with fewer tokens are never dropped: short phrases recur by chance.
+#: Pieces with fewer tokens are compared together with their neighbours.
 MIN_TOKENS = 5
 #: From so many tokens on, half of them plus the leading ones are enough to know a template.
 LONG_TOKENS = 16
 LEADING = 2
+#: Words in a compared run, and how many successive runs one is picked from: every shared passage of 50 words is found,
+#: and at most 24 words at either end of it stay.
+RUN_WORDS, RUN_CHOICE = 26, 25
 
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 
 
-def pieces(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each piece of the slab's texts, and the word after its last."""
+def pieces(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of each piece of the slab's texts, the word after its last, and whether it opens a line."""
     n = len(slab.words)
-    first = np.zeros(n + 1, bool)
-    first[slab.bounds] = True
-    first[1:n] |= _ENDS_SENTENCE[slab.data[slab.ends[:-1] - 1]] if n else False
+    line = np.zeros(n + 1, bool)
+    line[slab.bounds] = True
     breaks = running(slab.data == 10)
-    first[1:n] |= breaks[slab.starts[1:]] > breaks[slab.ends[:-1]] if n else False
+    line[1:n] |= breaks[slab.starts[1:]] > breaks[slab.ends[:-1]] if n else False
+    first = line.copy()
+    first[1:n] |= _ENDS_SENTENCE[slab.data[slab.ends[:-1] - 1]] if n else False
     at = np.flatnonzero(first[:n])
-    return at, np.r_[at[1:], n][: len(at)]
+    return at, np.r_[at[1:], n][: len(at)], line[at]
 
 
-def _templates(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
-    """(piece number, template) pairs of a slab; pieces below the least length have none."""
-    starts, ends = pieces(slab)
+def _piece_templates(slab: Slab, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, word after the last, template) of pieces of at least the least length."""
     digits = running(_DIGIT[slab.data])
     words = np.where(digits[slab.ends] > digits[slab.starts], _FIELD, slab.words)
-    number = np.flatnonzero(ends - starts >= MIN_TOKENS)
-    starts, ends = starts[number], ends[number]
     length = ends - starts
     leaf = length.astype(np.uint64)
     for k in range(LEADING):
@@ -66,8 +75,50 @@ def _templates(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
     swap = starts % 2 == 1
     even, odd = np.where(swap, odd, even), np.where(swap, even, odd)
     long = length >= LONG_TOKENS
-    keys = np.r_[mix(leaf + np.where(long, even, whole)), mix(leaf - odd)[long]]
-    return np.r_[number, number[long]], keys.view(np.int64)
+    return np.r_[starts, starts[long]], np.r_[ends, ends[long]], np.r_[mix(leaf + np.where(long, even, whole)), mix(leaf - odd)[long]]
+
+
+def _short_runs(starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and word after the last of the least runs of pieces around each short piece, within its line."""
+    short = np.flatnonzero(ends - starts < MIN_TOKENS)
+    heads = np.flatnonzero(opens)
+    line = np.searchsorted(heads, short, side="right") - 1
+    low, high = heads[line], np.r_[heads[1:], len(starts)][line] - 1
+    ending = lambda word: np.searchsorted(ends, word)  # the piece that reaches up to a word
+    beginning = lambda word: np.searchsorted(starts, word, side="right") - 1
+    last = np.minimum(ending(starts[short] + MIN_TOKENS), high)
+    first = np.maximum(np.minimum(beginning(ends[last] - MIN_TOKENS), short), low)
+    first_before = np.maximum(beginning(ends[short] - MIN_TOKENS), low)
+    last_before = np.minimum(np.maximum(ending(starts[first_before] + MIN_TOKENS), short), high)
+    return np.r_[starts[first], starts[first_before]], np.r_[ends[last], ends[last_before]]
+
+
+def _picked_runs(slab: Slab, run_hash: SpanHasher) -> np.ndarray:
+    """First words of the runs of words by which passages are compared."""
+    n = len(slab.words) - RUN_WORDS + 1
+    if n < RUN_CHOICE:
+        return np.zeros(0, np.int64)
+    at = np.arange(n)
+    choices = np.lib.stride_tricks.sliding_window_view(run_hash(at, at + RUN_WORDS), RUN_CHOICE)
+    owner = slab.word_owner()
+    inside = np.flatnonzero(owner[: len(choices)] == owner[RUN_WORDS + RUN_CHOICE - 2 :])
+    return np.unique(inside + choices[inside].argmin(1))
+
+
+def _templates(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, word after the last, template) of all that is compared, by first word."""
+    starts, ends, opens = pieces(slab)
+    exact = SpanHasher(slab.words)
+    enough = ends - starts >= MIN_TOKENS
+    found = [_piece_templates(slab, starts[enough], ends[enough])]
+    if len(starts):
+        first, after = _short_runs(starts, ends, opens)
+        found.append((first, after, mix(exact(first, after) + (after - first).astype(np.uint64))))
+    picked = _picked_runs(slab, exact)
+    found.append((picked, picked + RUN_WORDS, mix(exact(picked, picked + RUN_WORDS) ^ _FIELD)))
+    first, after, keys = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(first, kind="stable")
+    return first[order], after[order], keys[order].view(np.int64)
 
 
 def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -77,8 +128,8 @@ def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, slab in slabs(batch.column(1)):
-                number, keys = _templates(slab)
-                owner = slab.word_owner()[pieces(slab)[0][number]] if len(number) else number
+                starts, _, keys = _templates(slab)
+                owner = slab.word_owner()[starts]
                 order = np.lexsort((keys, owner))
                 fresh = np.ones(len(order), bool)
                 fresh[1:] = (np.diff(keys[order]) != 0) | (np.diff(owner[order]) != 0)
@@ -88,7 +139,7 @@ def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 2) -> DataFrame:
-    """``docs`` with the pieces of recurring templates cut from ``text``; all rows and columns stay.
+    """``docs`` with the pieces and passages of recurring templates cut from ``text``; all rows and columns stay.
 
     A template is recurring once ``min_docs`` rows have it; the row with the
     smallest ``key`` keeps its pieces.  A repeat within one row is not a
@@ -109,21 +160,36 @@ def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
             cut_rows = np.flatnonzero(batch.column(1).is_valid().to_numpy(zero_copy_only=False))
             chosen = batch.column(0).take(pa.array(cut_rows))
             for first, slab in slabs(chosen):
-                starts, ends = pieces(slab)
-                number, keys = _templates(slab)
-                owner = np.searchsorted(slab.bounds, starts, side="right") - 1
+                starts, ends, keys = _templates(slab)
+                opens = np.zeros(len(slab.words) + 1, bool)
+                opens[[*pieces(slab)[0], -1]] = True
+                spans = np.searchsorted(starts, slab.bounds)
                 for i in range(len(slab)):
                     row = int(cut_rows[first + i])
-                    dropped = np.unique(number[(owner[number] == i) & np.isin(keys, np.array(batch.column(1)[row].as_py(), np.int64))])
-                    texts[row] = _cut(texts[row].encode(), slab, int(slab.offsets[i]), starts[dropped], ends[dropped])
+                    own = slice(spans[i], spans[i + 1])
+                    recurs = np.isin(keys[own], np.array(batch.column(1)[row].as_py(), np.int64))
+                    texts[row] = _cut(texts[row].encode(), slab, i, *_joined(starts[own][recurs], ends[own][recurs], opens))
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(2)], ["t", "rest"])
 
     out = joined.mapInArrow(run, joined.select("t", "rest").schema)
     return out.select(*[F.col("t").alias(c) if c == text else F.col(f"rest.`{c}`") for c in names])
 
 
-def _cut(text: bytes, slab: Slab, offset: int, first_words: np.ndarray, after_words: np.ndarray) -> str:
-    """The text without some pieces and the blanks after each, line breaks excepted."""
+def _joined(starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping spans of words as separate ones, divided where pieces begin so that line breaks between them stay."""
+    low, high = int(starts.min()), int(ends.max())
+    depth = np.zeros(high - low + 1, np.int64)
+    np.add.at(depth, starts - low, 1)
+    np.add.at(depth, ends - low, -1)
+    held = np.r_[False, np.cumsum(depth) > 0]  # one place before the first word, and one after the last
+    begins = held[1:] & (~held[:-1] | opens[low : high + 1])
+    stops = held[:-1] & (~held[1:] | opens[low : high + 1])
+    return low + np.flatnonzero(begins), low + np.flatnonzero(stops)
+
+
+def _cut(text: bytes, slab: Slab, number: int, first_words: np.ndarray, after_words: np.ndarray) -> str:
+    """The slab's text of that number without some spans of words and the blanks after each, line breaks excepted."""
+    offset = int(slab.offsets[number])
     kept, at = [], 0
     for a, b in zip(slab.starts[first_words] - offset, slab.ends[after_words - 1] - offset):
         kept.append(text[at:a])

@@ -114,6 +114,18 @@ def test_long_lines_that_differ_in_some_fields_are_one_template(spark):
     assert [bool(got[i].text) for i in range(3)] == [True, False, True]
 
 
+def test_short_lines_and_passages_that_break_off_recur_too(spark):
+    short = "Go on. All here. Sign up. See more."
+    passage = prose(90)
+    own = [prose(15) for _ in range(6)]
+    texts = [f"{own[0]}\nRights reserved.", f"Rights reserved.\n{own[1]}", f"{own[2]}. {short} {own[3]}", f"{own[4]}. {short} {own[5]}", f"Go on. {prose(9)}.", f"{prose(30)} {passage} {prose(30)}", f"{prose(20)} {passage} {prose(40)}"]
+    got = by_id(line_templates.without_recurring_lines(table(spark, texts)))
+    assert [got[i].text for i in (0, 2, 4, 5)] == [texts[i] for i in (0, 2, 4, 5)]
+    assert got[1].text == f"\n{own[1]}" and got[3].text == f"{own[4]}. {own[5]}"
+    left = got[6].text.split()
+    assert left[:20] == texts[6].split()[:20] and left[-40:] == texts[6].split()[-40:] and len(left) <= 60 + 2 * 24
+
+
 def test_language_of_held_out_and_mixed_text(spark):
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["ße", "grö", "schi", "fü"]}
     speak = lambda name, n: " ".join("".join(RNG.choices(sounds[name], k=3)) for _ in range(n))
