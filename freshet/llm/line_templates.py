@@ -4,15 +4,19 @@ A line is cut at sentence ends, because boilerplate is also pasted into running
 text.  Each piece descends a tree of fixed depth: token count first, then its
 leading tokens, then its remaining tokens with variable fields generalised:
 
-- tokens with a digit are fields, so numbers, dates and ids never tell two
-  pieces apart;
+- tokens with a digit are fields, so a number, date or id in a sentence doesn't
+  tell two pieces apart;
 - in long pieces any other token may be a field too.  Such a piece has two
   templates, one fixing its even positions and one its odd positions, so
   pieces that differ in fields of one kind of position meet in the other.
 
+In rows of tables the figures are what matters.  A piece with few fixed tokens,
+in all or beside its fields, is compared by its exact text.
+
 Short pieces recur by chance inside running text.  They are compared by their
 exact text, together with neighbouring pieces up to a least length, or as the
-whole line if that is shorter.
+whole line if that is shorter.  Successive lines of figures count as one line,
+and a few figures alone are never dropped.
 
 Passages that begin or end within sentences are found by runs of words: of the
 runs that start in any stretch of a text, the one with the least hash is
@@ -39,6 +43,8 @@ MIN_TOKENS = 5
 #: From so many tokens on, half of them plus the leading ones are enough to know a template.
 LONG_TOKENS = 16
 LEADING = 2
+#: A template fixes at least so many tokens, and its pieces have so many fixed tokens for each one with a digit.
+MIN_FIXED, FIXED_PER_FIELD = 5, 2
 #: Words in a compared run, and how many successive runs one is picked from: every shared passage of 50 words is found,
 #: and at most 24 words at either end of it stay.
 RUN_WORDS, RUN_CHOICE = 26, 25
@@ -61,10 +67,9 @@ def pieces(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, np.r_[at[1:], n][: len(at)], line[at]
 
 
-def _piece_templates(slab: Slab, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, word after the last, template) of pieces of at least the least length."""
-    digits = running(_DIGIT[slab.data])
-    words = np.where(digits[slab.ends] > digits[slab.starts], _FIELD, slab.words)
+def _piece_templates(slab: Slab, fields: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, word after the last, template) of pieces of at least the least length; ``fields`` flags words with a digit."""
+    words = np.where(fields, _FIELD, slab.words)
     length = ends - starts
     leaf = length.astype(np.uint64)
     for k in range(LEADING):
@@ -72,16 +77,29 @@ def _piece_templates(slab: Slab, starts: np.ndarray, ends: np.ndarray) -> tuple[
     whole = SpanHasher(words)(starts, ends)
     position = np.arange(len(words))
     even, odd = (SpanHasher(np.where(position % 2 == k, words, np.uint64(0)))(starts, ends) for k in (0, 1))
+    sums = [running(~fields & (position % 2 == k)) for k in (0, 1)]
+    fixed_even, fixed_odd = (s[ends] - s[starts] for s in sums)
     swap = starts % 2 == 1
     even, odd = np.where(swap, odd, even), np.where(swap, even, odd)
+    fixed_even, fixed_odd = np.where(swap, fixed_odd, fixed_even), np.where(swap, fixed_even, fixed_odd)
     long = length >= LONG_TOKENS
-    return np.r_[starts, starts[long]], np.r_[ends, ends[long]], np.r_[mix(leaf + np.where(long, even, whole)), mix(leaf - odd)[long]]
+    fixed = fixed_even + fixed_odd
+    worded = fixed >= FIXED_PER_FIELD * (length - fixed)
+    one = worded & (np.where(long, fixed_even, fixed) >= MIN_FIXED)
+    other = worded & long & (fixed_odd >= MIN_FIXED)
+    exact = ~one & ~other
+    keys = mix(leaf + np.where(long, even, whole))[one], mix(leaf - odd)[other], mix(SpanHasher(slab.words)(starts, ends) - leaf)[exact]
+    return *(np.r_[x[one], x[other], x[exact]] for x in (starts, ends)), np.concatenate(keys)
 
 
-def _short_runs(starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _short_runs(slab: Slab, fields: np.ndarray, starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word and word after the last of the least runs of pieces around each short piece, within its line."""
     short = np.flatnonzero(ends - starts < MIN_TOKENS)
     heads = np.flatnonzero(opens)
+    fixed = running(~fields)
+    figures = fixed[np.r_[starts[heads[1:]], len(fields)]] == fixed[starts[heads]]
+    goes_on = np.r_[False, figures[1:] & figures[:-1]] & ~np.isin(starts[heads], slab.bounds)
+    heads = heads[~goes_on]
     line = np.searchsorted(heads, short, side="right") - 1
     low, high = heads[line], np.r_[heads[1:], len(starts)][line] - 1
     ending = lambda word: np.searchsorted(ends, word)  # the piece that reaches up to a word
@@ -90,7 +108,9 @@ def _short_runs(starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> tupl
     first = np.maximum(np.minimum(beginning(ends[last] - MIN_TOKENS), short), low)
     first_before = np.maximum(beginning(ends[short] - MIN_TOKENS), low)
     last_before = np.minimum(np.maximum(ending(starts[first_before] + MIN_TOKENS), short), high)
-    return np.r_[starts[first], starts[first_before]], np.r_[ends[last], ends[last_before]]
+    begin, after = np.r_[starts[first], starts[first_before]], np.r_[ends[last], ends[last_before]]
+    telling = (after - begin >= MIN_TOKENS) | (fixed[after] > fixed[begin])
+    return begin[telling], after[telling]
 
 
 def _picked_runs(slab: Slab, run_hash: SpanHasher) -> np.ndarray:
@@ -108,11 +128,13 @@ def _picked_runs(slab: Slab, run_hash: SpanHasher) -> np.ndarray:
 def _templates(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first word, word after the last, template) of all that is compared, by first word."""
     starts, ends, opens = pieces(slab)
+    digits = running(_DIGIT[slab.data])
+    fields = digits[slab.ends] > digits[slab.starts]
     exact = SpanHasher(slab.words)
     enough = ends - starts >= MIN_TOKENS
-    found = [_piece_templates(slab, starts[enough], ends[enough])]
+    found = [_piece_templates(slab, fields, starts[enough], ends[enough])]
     if len(starts):
-        first, after = _short_runs(starts, ends, opens)
+        first, after = _short_runs(slab, fields, starts, ends, opens)
         found.append((first, after, mix(exact(first, after) + (after - first).astype(np.uint64))))
     picked = _picked_runs(slab, exact)
     found.append((picked, picked + RUN_WORDS, mix(exact(picked, picked + RUN_WORDS) ^ _FIELD)))

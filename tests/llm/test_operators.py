@@ -126,6 +126,16 @@ def test_short_lines_and_passages_that_break_off_recur_too(spark):
     assert left[:20] == texts[6].split()[:20] and left[-40:] == texts[6].split()[-40:] and len(left) <= 60 + 2 * 24
 
 
+def test_rows_of_different_figures_stay(spark):
+    row = lambda k, n: " ".join(str(k * 100 + i) for i in range(n))
+    labelled = lambda k: " ".join(f"name{'abcdefghij'[i]} {k * 50 + i}" for i in range(10))
+    tables = [f"{row(k, 6)}\n{row(k + 5, 20)}\n{labelled(k)}\n7\n{k}\n8" for k in range(3)]
+    texts = [*tables, f"{prose(9)}\n{row(0, 6)}", "7"]
+    got = by_id(line_templates.without_recurring_lines(table(spark, texts)))
+    assert [got[i].text for i in (0, 1, 2, 4)] == [*tables, "7"]
+    assert got[3].text == texts[3].split("\n")[0] + "\n"
+
+
 def test_language_of_held_out_and_mixed_text(spark):
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["ße", "grö", "schi", "fü"]}
     speak = lambda name, n: " ".join("".join(RNG.choices(sounds[name], k=3)) for _ in range(n))
