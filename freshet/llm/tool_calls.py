@@ -3,7 +3,9 @@
 An assistant message whose text is ``{"tool_calls": [{"id", "name",
 "arguments", "after"}, ...]}`` makes calls; a tool message
 ``{"tool_call_id", "content"}`` answers one.  ``after`` names the call whose
-result a call builds on.  Calls and results may be logged in any order.
+result a call builds on.  Calls and results may be logged in any order, and
+ids may be used again: an id names the nearest earlier call that has it, or the
+first one if none is earlier.
 
 Each call becomes one row, so a conversation of any length stays spread over
 many tasks.  Sorting by ``step``, ``turn`` and ``position`` puts every call
@@ -14,7 +16,7 @@ Everything runs on Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from freshet.llm.spread import join_one, keep
 
@@ -29,27 +31,43 @@ def _ref(conversation: str, call: str) -> Column:
 
 
 def _calls(messages: DataFrame) -> DataFrame:
-    """One row per call id of a conversation; the first one counts if an id is used again."""
+    """One row per call; calls that are equal in every field are one."""
     made = messages.where("role = 'assistant'").select("conv_id", "turn", F.from_json("text", _CALLS).alias("m"))
-    each = made.select("conv_id", "turn", F.posexplode("m.tool_calls").alias("position", "c")).where("c.id is not null")
-    fields = F.struct("turn", "position", "c.name", "c.after", F.to_json("c.arguments").alias("arguments"))
-    first = each.groupBy("conv_id", F.col("c.id").alias("call_id")).agg(F.min(fields).alias("f"))
-    return first.select(_ref("conv_id", "call_id").alias("ref"), "conv_id", "call_id", "f.*")
+    each = made.select("conv_id", "turn", F.posexplode("m.tool_calls").alias("position", "c")).where("c.id is not null and conv_id is not null")
+    each = each.select("conv_id", F.col("c.id").alias("call_id"), "turn", "position", "c.name", "c.after", F.to_json("c.arguments").alias("arguments")).distinct()
+    return each.select(F.sha2(F.to_json(F.struct(*each.columns)), 256).alias("ref"), "*")
 
 
 def _results(messages: DataFrame) -> DataFrame:
-    """One row per answered call: its first result as JSON."""
+    """Rows (id, turn, result), one per result as JSON; results that are equal in every field are one."""
     given = messages.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", "tool_call_id string, content variant").alias("m"))
-    given = given.select(_ref("conv_id", "m.tool_call_id").alias("ref"), "turn", F.to_json("m.content").alias("result")).where("ref is not null")
-    return given.groupBy("ref").agg(F.min(F.struct("turn", "result")).alias("r")).select("ref", "r.result", F.lit(True).alias("answered"))
+    return given.select(_ref("conv_id", "m.tool_call_id").alias("id"), "turn", F.to_json("m.content").alias("result")).where("id is not null").distinct()
 
 
-def _steps(calls: DataFrame) -> DataFrame:
+def _named(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Rows (call, asker, turn, result): the call that each result answers, and the one that each call (``asker``) builds on."""
+    columns = "id string, turn {0}, position int, made string, asker string, result string".format(calls.schema["turn"].dataType.simpleString())
+    shaped = lambda df, **given: df.select(*[F.expr(given.get(name, "null")).cast(kind).alias(name) for name, kind in (c.split() for c in columns.split(", "))])
+    made = shaped(calls.withColumn("id", _ref("conv_id", "call_id")), id="id", turn="turn", position="position", made="ref")
+    asked = shaped(calls.withColumn("id", _ref("conv_id", "after")).where("id is not null"), id="id", turn="turn", position="position", asker="ref")
+    answers = shaped(results, id="id", turn="turn", position=str(2**31 - 1), result="result").withColumn("answers", F.lit(True))
+    rows = made.unionByName(asked).withColumn("answers", F.lit(False)).unionByName(answers)
+    # A call that builds on its own id comes before itself, so an earlier call is found first.
+    order = Window.partitionBy("id").orderBy("turn", "position", F.col("made").isNotNull(), "made")
+    earlier = F.last("made", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.first("made", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumn("call", F.coalesce(earlier, first)).where("made is null").select("call", "asker", "answers", "turn", "result")
+
+
+def _steps(calls: DataFrame, named: DataFrame) -> DataFrame:
     """Rows (ref, step, lost): how many calls each call waits for; null step in a circle, lost if one doesn't exist.
 
     Each round doubles the distance that every call looks back.
     """
-    state = keep(calls.select("ref", _ref("conv_id", "after").alias("next"), F.col("after").isNotNull().cast("long").alias("step"), F.lit(False).alias("lost")), "steps")
+    builds = named.where("asker is not null").select(F.col("asker").alias("ref"), F.col("call").alias("next"))
+    builds_on = F.col("after").isNotNull()
+    state = calls.join(builds, "ref", "left").select("ref", "next", builds_on.cast("long").alias("step"), (builds_on & F.col("next").isNull()).alias("lost"))
+    state = keep(state, "steps")
     rounds = state.count().bit_length() + 1
     while rounds and not state.where("next is not null").isEmpty():
         rounds -= 1
@@ -85,10 +103,13 @@ def linked_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     wrong with a call: its arguments against the tool's schema, a call it
     builds on that doesn't exist, or a circle of such calls (``step`` is then
     null).  ``record`` is the call with its result as JSON with sorted keys,
-    no blanks and no absent fields.
+    no blanks and no absent fields; a call with several results has them all,
+    by turn, in a list ``results`` instead.
     """
     calls = keep(_calls(messages), "calls")
-    linked = calls.join(_steps(calls), "ref").join(_results(messages), "ref", "left")
+    named = keep(_named(calls, _results(messages)), "named")
+    answers = named.where("answers and call is not null").groupBy(F.col("call").alias("ref")).agg(F.array_sort(F.collect_list(F.struct("turn", "result"))).alias("given"))
+    linked = calls.join(_steps(calls, named), "ref").join(answers, "ref", "left")
     schemas = tools.select(F.col("name").alias("tool"), "types", "required")
     checked = join_one(linked.withColumnRenamed("name", "tool"), schemas, "tool", "left")
     absent = F.array().cast("array<string>")
@@ -97,5 +118,8 @@ def linked_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(F.col("lost"), F.array(F.lit("builds on a missing call"))).otherwise(absent),
         F.when(F.col("step").isNull(), F.array(F.lit("circular"))).otherwise(absent),
     )
-    record = F.to_json(F.struct("after", F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.try_parse_json("result").alias("result")))
-    return checked.select("conv_id", "call_id", "step", "turn", "position", F.col("tool").alias("name"), F.coalesce("answered", F.lit(False)).alias("answered"), errors.alias("errors"), record.alias("record"))
+    several = F.size("given") > 1
+    result = F.when(~several, F.try_parse_json(F.get("given.result", F.lit(0))))
+    results = F.when(several, F.transform("given", lambda g: F.try_parse_json(g["result"])))
+    record = F.to_json(F.struct("after", F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), result.alias("result"), results.alias("results")))
+    return checked.select("conv_id", "call_id", "step", "turn", "position", F.col("tool").alias("name"), F.col("given").isNotNull().alias("answered"), errors.alias("errors"), record.alias("record"))

@@ -256,6 +256,22 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[2, "a"].errors == ["unknown tool", "builds on a missing call"] and got[2, "s"].errors == ["arguments are not an object", "circular"]
 
 
+def test_tool_calls_that_use_an_id_again_stay_apart(spark):
+    # Made-up transcript: id "a" starts over in turn 4, and turn 6 was logged with two texts.
+    call = lambda i, x, after=None: json.dumps({"tool_calls": [{"id": i, "name": "add", "arguments": {"x": x}, "after": after}]})
+    answer = lambda i, content: json.dumps({"tool_call_id": i, "content": content})
+    rows = [
+        (1, 0, "assistant", call("a", 1)), (1, 0, "assistant", call("a", 1)), (1, 1, "tool", answer("a", "one")), (1, 2, "assistant", call("b", 2, "a")),
+        (1, 4, "assistant", call("a", 3, "a")), (1, 5, "tool", answer("a", "two")), (1, 5, "tool", answer("a", "three")),
+        (1, 6, "assistant", call("c", 4, "a")), (1, 6, "assistant", call("c", 5)),
+    ]
+    tools = spark.createDataFrame([("add", {"x": "number"}, ["x"])], "name string, types map<string,string>, required array<string>")
+    calls = tool_calls.linked_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tools).collect()
+    got = sorted((r.turn, json.loads(r.record)["arguments"]["x"], r.step, json.loads(r.record).get("result"), json.loads(r.record).get("results")) for r in calls)
+    assert got == [(0, 1, 0, "one", None), (2, 2, 1, None, None), (4, 3, 1, None, ["three", "two"]), (6, 4, 2, None, None), (6, 5, 0, None, None)]
+    assert all(r.errors == [] for r in calls)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, []).withColumn("source", F.lit("s"))
     pages = spark.createDataFrame([], "page_id long, url string, html string")
