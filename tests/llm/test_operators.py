@@ -203,6 +203,15 @@ def test_benchmark_items_are_found_despite_substitutions(spark):
     assert got == {(n, 0): (50, 30), (n + 1, 0): (9, 27), (n + 2, 1): (0, 15)}
 
 
+def test_quoted_parts_and_short_items_are_found(spark):
+    items = [prose(300), prose(60), prose(9)]
+    long, split = items[0].split(), items[1].split()
+    texts = [f"{prose(40)} {' '.join(long[100:125])} {prose(40)}", " ".join([*split[:20], "new", *split[20:40], "new", "new", *split[40:]]), f"{prose(3)} {items[2]} {prose(3)}", items[2], prose(200), " ".join(long[:5])]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contamination.benchmark_overlaps(table(spark, texts), bench).collect()}
+    assert got == {(0, 0), (1, 1), (2, 2), (3, 2)}
+
+
 PAGES = [(1, "http://A.example.org/x?q=1#f", "same"), (2, "http://b.org", "same"), (3, None, None), (4, "no host", ""), (5, "http://b.org", "é" * 9000), (6, "http://b.org", "same"), (7, "http://c.org/a b\r\nc", "x\r\n\r\ny")]
 
 
