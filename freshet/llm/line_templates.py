@@ -34,7 +34,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from freshet.llm.spread import join_one, keep
+from freshet.llm.spread import with_group
 from freshet.llm.tokens import Slab, SpanHasher, mix, running, slabs
 from freshet.sources.inputs import load
 
@@ -169,9 +169,8 @@ def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
     stays null.  ``key`` must be an integer that names a row.
     """
     seen = _occurrences(docs, key, text)
-    recurring = seen.groupBy("template").agg(F.count("*").alias("n"), F.min("id").alias("keeper")).where(F.col("n") >= min_docs)
-    recurring = keep(recurring.select("template", "keeper"), "templates")
-    cuts = join_one(seen, recurring, "template").where("id <> keeper").groupBy("id").agg(F.collect_list("template").alias("cuts"))
+    recurring = with_group(seen, "template", F.count("*").alias("n"), F.min("id").alias("keeper"), having=f"n >= {min_docs:d}")
+    cuts = recurring.where("id <> keeper").groupBy("id").agg(F.collect_list("template").alias("cuts"))
     names = docs.columns
     held = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"), F.struct(*[F.col(f"`{c}`") for c in names if c != text]).alias("rest"))
     joined = held.join(cuts, "id", "left").select("t", "cuts", "rest")
