@@ -89,12 +89,13 @@ def column_stats(df: DataFrame, *, relative_error: float = 0.01) -> DataFrame:
     )
 
 
-def stats_path(t: Target) -> str:
-    return f"{t.root}/_stats"
+def stats_path(spark: SparkSession, t: Target) -> str:
+    """Statistics lie with the data they describe, so a full refresh starts without any."""
+    return f"{tbl.data_path(spark, t)}/_stats"
 
 
 def analyze(spark: SparkSession, t: Target) -> DataFrame:
     """Refresh the table's stored column statistics and return them."""
     stats = column_stats(tbl.read(spark, t))
-    stats.coalesce(1).write.mode("overwrite").parquet(stats_path(t))
-    return spark.read.parquet(stats_path(t))
+    stats.coalesce(1).write.mode("overwrite").parquet(stats_path(spark, t))
+    return spark.read.parquet(stats_path(spark, t))

@@ -27,6 +27,7 @@ from freshet.operators.schema import conform
 from freshet.operators.select import latest_per_key, ts_literal
 from freshet.operators.strategies import follow_schema
 from freshet.sources import table as tbl
+from freshet.sources.files import Files
 from freshet.sources.table import NO_HOOKS, RunHooks, Target
 
 RUN_LOG_SCHEMA = (
@@ -82,13 +83,13 @@ def resume_windows_list(b: Batching, last_done: dt.datetime | None, as_of: dt.da
     return out
 
 
-def run_log_path(t: Target) -> str:
-    return f"{t.root}/_batches"
+def _run_log_path(data: str) -> str:
+    """The log lies with the data whose windows it records, so a full refresh starts a new one."""
+    return f"{data}/_batches"
 
 
 def read_run_log(spark: SparkSession, t: Target) -> DataFrame:
-    from freshet.sources.files import Files
-    path = run_log_path(t)
+    path = _run_log_path(tbl.data_path(spark, t))
     if not Files(spark, t.root).exists(path):
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
@@ -160,14 +161,14 @@ def run_microbatch(spark: SparkSession, source: DataFrame, t: Target, b: Batchin
     All windows are tried and logged.  ``WindowError`` is then raised if any
     failed, unless the caller asked to ``keep_going``.  ``on_schema_change``
     is the policy for a transform whose columns differ from the table's.
+
+    A full refresh builds a new table beside the old one, which readers find
+    until all windows have been tried.
     """
     tbl.recover(spark, t, hooks)
     fresh = full_refresh or not tbl.exists(spark, t)
-    if fresh:
-        tbl.create_empty(spark, t, transform(_windowed(source.limit(0), b)).schema)
-        log = spark.createDataFrame([], RUN_LOG_SCHEMA)
-    else:
-        log = read_run_log(spark, t)
+    shape = transform(_windowed(source.limit(0), b)).schema
+    log = spark.createDataFrame([], RUN_LOG_SCHEMA) if fresh else read_run_log(spark, t)
     if windows is None:
         if only_failed:
             rows = failed_windows(log.where(F.col("model_name") == model_name)) \
@@ -175,14 +176,26 @@ def run_microbatch(spark: SparkSession, source: DataFrame, t: Target, b: Batchin
             windows = sorted(_parse(r[0]) for r in rows)
         else:
             windows = resume_windows_list(b, None if fresh else last_success(log, model_name), as_of)
-    shape = transform(_windowed(source.limit(0), b)).schema
     if not fresh:
         shape = follow_schema(spark, t, tbl.stored_schema(spark, t), shape, on_schema_change)
     change = lambda rows: conform(transform(rows), shape)
+    # Hourly windows are many and small; without a set number of tasks a few would write all their files in turn.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks if len(windows) > tasks else None
+    new = tbl.start_version(spark, t, shape) if fresh else None
+
+    def write(rows: DataFrame, group: list[dt.datetime]) -> None:
+        if new:
+            tbl.fill_version(rows, t, new, tasks)
+        else:
+            tbl.replace(spark, rows, t, [window_text(w) for w in group], hooks, tasks=tasks)
+
     results: list[tuple] = []
-    _process(spark, source, t, b, change, windows, fresh, model_name, results, hooks)
+    _process(lambda group: write(_group_rows(source, b, group, change), group), b, windows, model_name, results)
     if results:
-        log_rows(spark, results).coalesce(1).write.mode("append").parquet(run_log_path(t))
+        log_rows(spark, results).coalesce(1).write.mode("append").parquet(_run_log_path(new or tbl.data_path(spark, t)))
+    if new:
+        tbl.switch_to(spark, t, new, shape, t.partition_by)
     failed = [r for r in results if r[4] == "error"]
     if failed and not keep_going:
         raise WindowError(f"{len(failed)} of {len(results)} windows failed, first {window_text(failed[0][2])}: {failed[0][7]}")
@@ -224,22 +237,20 @@ def _spans(windows: list[dt.datetime], size: dt.timedelta) -> list[tuple[dt.date
     return out
 
 
-def _process(spark, source, t, b, transform, windows, fresh, model_name, results, hooks) -> None:
+def _process(load: Callable[[list[dt.datetime]], None], b: Batching, windows: list[dt.datetime], model_name: str,
+             results: list[tuple]) -> None:
+    """Load windows together, or in ever smaller groups if that fails, and record how each one ended."""
     if not windows:
         return
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
-        rows = _group_rows(source, b, windows, transform)
-        if fresh:
-            tbl.overwrite_partitions(spark, rows, t)
-        else:
-            tbl.replace(spark, rows, t, [window_text(w) for w in windows], hooks)
+        load(windows)
         status, error = "success", None
     except Exception as exc:  # a failing window must not stop the others
         if len(windows) > 1:
             half = len(windows) // 2
-            _process(spark, source, t, b, transform, windows[:half], fresh, model_name, results, hooks)
-            _process(spark, source, t, b, transform, windows[half:], fresh, model_name, results, hooks)
+            _process(load, b, windows[:half], model_name, results)
+            _process(load, b, windows[half:], model_name, results)
             return
         status, error = "error", str(exc).strip() or repr(exc)
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

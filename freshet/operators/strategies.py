@@ -95,8 +95,7 @@ class _Increment:
 
     def __init__(self, spark: SparkSession, inc: DataFrame, t: Target):
         self._spark = spark
-        _, run_dir = tbl._new_run(t)
-        self.path = f"{run_dir}-increment"
+        self.path = tbl.new_run(spark, t)[1]
         self.df = tbl.materialize(spark, inc, self.path)
 
     def done(self) -> None:
@@ -282,7 +281,8 @@ def replace_where(spark: SparkSession, inc: DataFrame, t: Target, predicate: Col
     staged.done()
 
 
-def insert_overwrite(spark: SparkSession, inc: DataFrame, t: Target, *, on_schema_change: str = "fail") -> None:
+def insert_overwrite(spark: SparkSession, inc: DataFrame, t: Target, *, on_schema_change: str = "fail",
+                     hooks: RunHooks = NO_HOOKS, publish_chunk: int | None = None) -> None:
     """Replace exactly the partitions present in the increment."""
     if not t.partition_by:
         raise ValueError("insert_overwrite needs a partitioned target")
@@ -290,9 +290,11 @@ def insert_overwrite(spark: SparkSession, inc: DataFrame, t: Target, *, on_schem
     if not existed:
         tbl.full_refresh(spark, inc, t)
         return
-    tbl.overwrite_partitions(spark, inc, t)
+    if not tbl.stored_partition(spark, t):
+        raise ValueError(f"refusing to overwrite partitions of unpartitioned table {t.root}")
+    tbl.replace(spark, inc, t, [], hooks, publish_chunk)
 
 
-def full_refresh(spark: SparkSession, df: DataFrame, t: Target) -> None:
+def full_refresh(spark: SparkSession, df: DataFrame, t: Target, hooks: RunHooks = NO_HOOKS) -> None:
     """Create or replace the whole table, whatever it held before."""
-    tbl.full_refresh(spark, df, t)
+    tbl.full_refresh(spark, df, t, hooks)

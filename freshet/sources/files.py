@@ -2,19 +2,22 @@
 
 Used for table metadata (schema, run manifests) and for moving staged files
 into place.  They work on any Hadoop-compatible store (HDFS, object stores,
-local disk), unlike Python's ``os`` module.  Nothing here deletes data that
-the caller did not create in the same run.
+local disk), unlike Python's ``os`` module.  Only folders that this process
+made, and registered with ``claim``, can be removed.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 MOVES_AT_ONCE = 16
+#: Folders this process made for its own use.
+_CLAIMED: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -32,9 +35,9 @@ class Files:
     """File operations on the store that holds ``anchor``."""
 
     def __init__(self, spark: SparkSession, anchor: str):
-        self._jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path(anchor).getFileSystem(conf)
+        self._context = spark.sparkContext
+        self._jvm = self._context._jvm
+        self._fs = self._path(anchor).getFileSystem(self._context._jsc.hadoopConfiguration())
 
     def _path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
@@ -46,6 +49,17 @@ class Files:
         self._fs.mkdirs(self._path(p))
 
     def write_text(self, p: str, text: str) -> None:
+        """Write a small file in one step: readers find its old text or its new one, never a part."""
+        part = f"{p}.{uuid.uuid4().hex}.part"
+        self._create(part, text)
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.makeQualified(self._path(p)).toUri(), self._context._jsc.hadoopConfiguration())
+        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
+        options = self._context._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        files.rename(self._fs.makeQualified(self._path(part)), self._fs.makeQualified(self._path(p)), options)
+
+    def _create(self, p: str, text: str) -> None:
         out = self._fs.create(self._path(p), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
@@ -92,9 +106,18 @@ class Files:
         with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
             list(pool.map(move, moves))
 
-    def remove_own(self, p: str) -> None:
-        """Remove a folder this process created in the current run."""
+    def claim(self, p: str) -> None:
+        """Register a folder that this process is about to make; one that exists stays whoever made it."""
+        if not self.exists(p):
+            _CLAIMED.add(p)
+
+    def remove_own(self, p: str) -> bool:
+        """Remove a folder if this process made it; others are left alone."""
+        if p not in _CLAIMED:
+            return False
         self._fs.delete(self._path(p), True)
+        _CLAIMED.discard(p)
+        return True
 
 
 def relative(path: str, root: str) -> str:

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from freshet.operators.microbatch import _group_rows
 from freshet.operators.select import trailing_days
@@ -43,7 +44,7 @@ def test_affected_partitions_are_pruned_and_keys_broadcast(spark, small):
     affected = tbl.partition_values(inc, "sale_date")
     old = tbl.read(spark, t).where(tbl.in_partitions("sale_date", affected))
     text = plan(old.join(inc.select("sale_date").distinct(), ["sale_date"], "left_anti"))
-    assert "PartitionFilters: [CASE WHEN" in text
+    assert re.search(r"PartitionFilters: \[[^\]]*sale_date", text)
     assert "BroadcastHashJoin LeftAnti" in text
 
 

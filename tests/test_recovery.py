@@ -20,19 +20,78 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_stopped_rewrite_of_an_unpartitioned_table_loses_no_row(spark):
+class Stop(tbl.RunHooks):
+    """Stops every run once its rows are written, before readers see them."""
+
+    def after_staging(self, *_):
+        raise SimulatedStop
+
+
+@pytest.mark.parametrize("partition_by", [None, "v"])
+def test_stopped_refresh_leaves_the_old_table_whole(spark, partition_by):
+    t = Target(scratch_path(spark, "t"), partition_by)
+    old, new = (spark.createDataFrame([(i, v) for i in range(6)], "k int, v string") for v in ("old", "new"))
+    tbl.full_refresh(spark, old, t)
+    with pytest.raises(SimulatedStop):
+        tbl.full_refresh(spark, new, t, Stop())
+    reader = tbl.read(spark, t)
+    assert rows(reader) == [(i, "old") for i in range(6)]
+    tbl.full_refresh(spark, new, t)
+    assert rows(tbl.read(spark, t)) == [(i, "new") for i in range(6)]
+    assert rows(reader) == [(i, "old") for i in range(6)]  # a reader that began before the switch can finish
+    assert tbl.clean_up(spark, t) == [] and rows(tbl.read(spark, t)) == [(i, "new") for i in range(6)]
+
+
+def test_stopped_merge_into_an_unpartitioned_table_changes_nothing(spark):
     t = Target(scratch_path(spark, "t"))
     tbl.full_refresh(spark, spark.createDataFrame([(i, "old") for i in range(6)], "k int, v string"), t)
+    inc = spark.createDataFrame([(0, "new")], "k int, v string")
+    with pytest.raises(SimulatedStop):
+        merge(spark, inc, t, ["k"], hooks=Stop())
+    assert rows(tbl.read(spark, t)) == [(i, "old") for i in range(6)]
+    merge(spark, inc, t, ["k"])
+    assert rows(tbl.read(spark, t)) == [(0, "new")] + [(i, "old") for i in range(1, 6)]
 
-    class Stop(tbl.RunHooks):
-        def after_publish_chunk(self, *_):
-            raise SimulatedStop
 
+def test_stopped_overwrite_of_partitions_loses_none(spark):
+    t = Target(scratch_path(spark, "t"), "p")
+    tbl.full_refresh(spark, spark.createDataFrame([(i, i % 3) for i in range(6)], "k int, p int"), t)
+    inc = spark.createDataFrame([(10, 0), (11, 1)], "k int, p int")
     with pytest.raises(SimulatedStop):
-        merge(spark, spark.createDataFrame([(0, "new")], "k int, v string"), t, ["k"], hooks=Stop())
-    tbl.Files(spark, t.root)._fs.delete(tbl.Files(spark, t.root)._path(f"{t.root}/{tbl.TABLE_FILE}"), False)
+        insert_overwrite(spark, inc, t, hooks=StopMidPublish(), publish_chunk=1)
+    assert {p for _, p in rows(tbl.read(spark, t))} == {0, 1, 2}
     assert tbl.ready(spark, t)
-    assert rows(tbl.read(spark, t)) == [(0, "new")] + [(i, "old") for i in range(1, 6)]
+    assert rows(tbl.read(spark, t)) == [(2, 2), (5, 2), (10, 0), (11, 1)]
+
+
+def test_a_refresh_leaves_older_stopped_runs_without_effect(spark):
+    t = Target(scratch_path(spark, "t"), "p")
+    tbl.full_refresh(spark, spark.createDataFrame([(0, 0)], "k int, p int"), t)
+    with pytest.raises(SimulatedStop):
+        append_rows(spark, spark.createDataFrame([(1, 1), (2, 2)], "k int, p int"), t, hooks=StopMidPublish(), publish_chunk=1)
+    tbl.full_refresh(spark, spark.createDataFrame([(9, 9)], "k int, p int"), t)
+    assert tbl.recover(spark, t) == [] and rows(tbl.read(spark, t)) == [(9, 9)]
+
+
+def test_clean_up_leaves_folders_that_others_made(spark):
+    t = Target(scratch_path(spark, "t"), "p")
+    tbl.full_refresh(spark, spark.createDataFrame([(0, 0)], "k int, p int"), t)
+    foreign = f"{t.staging}/another-process/data/part.parquet"
+    tbl.Files(spark, t.root).write_text(foreign, "made up")
+    assert [f for f in tbl.clean_up(spark, t) if f.endswith("part.parquet")]
+    assert tbl.Files(spark, t.root).exists(foreign)
+
+
+def test_empty_text_and_null_stay_apart_in_partitions(spark):
+    values = ["", None, "_", "__", "a", "_a", "A b/c=é", " "]
+    t = Target(scratch_path(spark, "t"), "country")
+    made = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, country string")
+    tbl.full_refresh(spark, made.where("k < 5"), t)
+    append_rows(spark, made.where("k >= 5"), t)
+    assert rows(tbl.read(spark, t)) == list(enumerate(values))
+    merge(spark, spark.createDataFrame([(0, "_"), (1, "")], "k int, country string"), t, ["k"])
+    assert rows(tbl.read(spark, t)) == [(0, "_"), (1, ""), *list(enumerate(values))[2:]]
+    assert [r.k for r in tbl.read(spark, t).where("country = ''").collect()] == [1]
 
 
 def test_append_stopped_between_file_moves_is_finished_once(spark):
