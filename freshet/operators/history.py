@@ -45,3 +45,15 @@ def state_as_of(feed: DataFrame, key: list[str], time_col: str, instant: Column,
     for k in key:
         present = present.where(F.col(k).isNotNull())
     return latest_per_key(present.where(F.col(time_col) <= instant), key, order)
+
+
+def restamped(fresh: DataFrame, old: DataFrame, key: list[str], stamp: str) -> DataFrame:
+    """Recomputed rows, of which those equal to an old row in every other column keep its ``stamp``.
+
+    ``key`` names a row on both sides.  A stamp then tells when a row last
+    changed, not when it was last computed.
+    """
+    others = [c for c in fresh.columns if c not in key and c != stamp]
+    known = old.select(*key, F.struct(*[F.col(c) for c in others]).alias("_old"), F.col(stamp).alias("_stamp"))
+    same = F.col("_old").isNotNull() & F.struct(*[F.col(c) for c in others]).eqNullSafe(F.col("_old"))
+    return fresh.join(known, key, "left").withColumn(stamp, F.when(same, F.col("_stamp")).otherwise(F.col(stamp))).select(*fresh.columns)

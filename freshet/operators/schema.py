@@ -71,14 +71,15 @@ def check_unchanged(target: StructType, increment: StructType) -> None:
 def conform(inc: DataFrame, target: StructType) -> DataFrame:
     """Select ``inc`` in the target's column names, order and types.
 
-    Columns the increment lacks become null; extra columns are left out.
+    Columns the increment lacks become null, as do values that the target's
+    type can't hold; extra columns are left out.
     """
     have = {c.lower(): c for c in inc.columns}
     cols = []
     for f in target.fields:
         src = have.get(f.name.lower())
         value = F.col(f"`{src}`") if src is not None else F.lit(None)
-        cols.append(value.cast(f.dataType).alias(f.name))
+        cols.append(value.try_cast(f.dataType).alias(f.name))
     return inc.select(*cols)
 
 

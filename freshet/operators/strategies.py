@@ -12,6 +12,9 @@ rewrites only what it must:
 ``insert_overwrite``      replace the partitions present in the increment
 ========================  ===============================================
 
+Two more keep tables in step with deletions: ``apply_changes`` merges new and
+deleted rows and publishes what changed, and ``erase`` removes rows for good.
+
 Matching never shuffles the whole table.  The increment is written once to
 the staging area, so the planner knows its size: when its keys fit under
 ``spark.sql.autoBroadcastJoinThreshold`` they are broadcast and the table is
@@ -22,11 +25,14 @@ which adaptive execution re-plans at runtime and splits on skewed keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.operators import schema as sch
+from freshet.operators.history import changes
 from freshet.operators.select import earliest_per_key, latest_per_key
 from freshet.sources import table as tbl
 from freshet.sources.files import Files
@@ -215,6 +221,73 @@ def merge(spark: SparkSession, inc: DataFrame, t: Target, key: list[str], *,
     staged.done()
 
 
+# --------------------------------------------------------------------------
+# deletions
+
+
+def apply_changes(spark: SparkSession, inc: DataFrame, gone: DataFrame, t: Target, key: list[str], *,
+                  changes_to: str, label: str | None = None, on_schema_change: str = "fail",
+                  hooks: RunHooks = NO_HOOKS, publish_chunk: int | None = None) -> DataFrame:
+    """Upsert the rows of ``inc``, delete the keys of ``gone``, and publish the change set.
+
+    ``inc`` has one full row per key; a key in both is upserted.  Rows whose
+    key has a null are left out.  The change set (see ``history.changes``)
+    comes from the touched keys alone.  It is written to ``changes_to``, which
+    should be new for each run, and returned.  Rows that come back unchanged are
+    not in it, and only partitions that hold or receive changed rows are
+    rewritten.
+
+    A run that was stopped while publishing is finished by the next one.  If
+    that has the same ``label``, it returns the change set of the stopped run.
+    """
+    if label is not None and label in tbl.recover(spark, t):
+        return spark.read.parquet(changes_to)
+    inc, existed = _prepare(spark, inc.where(_all_present(key)), t, on_schema_change)
+    if not existed:
+        tbl.full_refresh(spark, inc, t)
+        rows = tbl.read(spark, t)
+        return tbl.materialize(spark, rows.select(F.lit("insert").alias("change_type"), *rows.columns), changes_to)
+    staged = _Increment(spark, inc, t)
+    touched = staged.df.select(*key).unionByName(gone.select(*key).where(_all_present(key))).distinct()
+    old = tbl.read(spark, t)
+    delta = tbl.materialize(spark, changes(old.join(touched, key, "left_semi"), staged.df, key), changes_to)
+    part = tbl.stored_partition(spark, t)
+    affected: list[str] = []
+    if part:
+        left = old if part in key else old.join(delta.select(*key), key, "left_semi")
+        left = delta.select(part) if part in key else left.select(part).unionByName(delta.select(part))
+        affected = tbl.partition_values(left, part)
+        old = old.where(tbl.in_partitions(part, affected))
+    if affected or not (part or delta.isEmpty()):
+        new = delta.where("change_type <> 'delete'").select(*inc.columns)
+        content = old.join(delta.select(*key), key, "left_anti").unionByName(new)
+        tbl.replace(spark, content, t, affected, hooks, publish_chunk, label=label)
+    staged.done()
+    return delta
+
+
+def erase(spark: SparkSession, t: Target, doomed: DataFrame, match: Callable[[DataFrame, DataFrame], Column], *,
+          hooks: RunHooks = NO_HOOKS) -> list[str]:
+    """Remove every row that matches a row of ``doomed`` from all files of the table; returns the partitions rewritten.
+
+    ``match(rows, doomed)`` is the join condition and should hold an equality.
+    The files with such rows are found first, and only their partitions are
+    rewritten; the others keep their files.  No copy of an erased row stays
+    behind: staged runs are finished, and an older version of the table that was
+    kept for its readers is emptied.  A second erasure changes nothing.
+    """
+    tbl.recover(spark, t, hooks)
+    part = tbl.stored_partition(spark, t)
+    rows = tbl.read(spark, t)
+    hit = rows.join(doomed, match(rows, doomed), "left_semi")
+    affected = tbl.partition_values(hit, part) if part else []
+    if affected or not (part or hit.isEmpty()):
+        old = rows.where(tbl.in_partitions(part, affected)) if part else rows
+        tbl.replace(spark, old.join(doomed, match(old, doomed), "left_anti"), t, affected, hooks)
+    tbl.drop_old_version(spark, t)
+    return affected
+
+
 # --------------------------------------------------------------------------
 # delete + insert, replace where, insert overwrite
 

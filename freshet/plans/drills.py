@@ -91,6 +91,50 @@ def sales_daily_restart(spark: SparkSession, folder: str) -> DataFrame:
     return tbl.read(spark, t)
 
 
+def event_log_refresh_interrupted(spark: SparkSession, folder: str) -> DataFrame:
+    """What a reader finds after a full refresh was stopped, and after it was run again.
+
+    The first attempt has written the new rows, but not yet made them the table.
+    """
+    t = event_log.event_log_target(spark, "event_log_refresh_interrupted")
+    src = load(spark, folder, "app_events")
+    event_log.append_events(spark, arrived_before(src, "ingested_at", FIRST_RUN), t, FIRST_RUN, full=True)
+    _interrupted(lambda h: event_log.append_events(spark, src, t, SECOND_RUN, full=True, hooks=h), StopAfterStaging())
+    stopped = tbl.read(spark, t)
+    event_log.append_events(spark, src, t, SECOND_RUN, full=True)
+    rerun = tbl.read(spark, t)
+    return stopped.select(F.lit("stopped").alias("stage"), "*").unionByName(rerun.select(F.lit("rerun").alias("stage"), "*"))
+
+
+def staging_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Three tables whose incremental runs were stopped while publishing, after a clean-up: their rows and leftover files."""
+    events, feed, lines = (load(spark, folder, name) for name in ("app_events", "customer_feed", "sales_detail"))
+    runs = {
+        "event_log_append": (
+            event_log.event_log_target(spark, "cleanup_event_log"),
+            lambda t: event_log.append_events(spark, arrived_before(events, "ingested_at", FIRST_RUN), t, FIRST_RUN, full=True),
+            lambda t, h: event_log.append_events(spark, events, t, SECOND_RUN, hooks=h, publish_chunk=1),
+        ),
+        "customer_upsert": (
+            customers.dimension_target(spark, "cleanup_customers"),
+            lambda t: customers.upsert_run(spark, feed, t, FIRST_RUN, full=True),
+            lambda t, h: customers.upsert_run(spark, feed, t, SECOND_RUN, hooks=h, publish_chunk=1),
+        ),
+        "sales_daily": (
+            sales.summary_target(spark, "cleanup_sales"),
+            lambda t: sales.summary_run(spark, sales.updated_before(lines, FIRST_RUN), t, FIRST_RUN, full=True),
+            lambda t, h: sales.summary_run(spark, lines, t, SECOND_RUN, hooks=h, publish_chunk=1),
+        ),
+    }
+    report = []
+    for name, (t, first, second) in runs.items():
+        first(t)
+        _interrupted(lambda h: second(t, h), StopMidPublish())
+        left = tbl.clean_up(spark, t)
+        report.append((name, tbl.read(spark, t).count(), len(left)))
+    return spark.createDataFrame(report, "model_name string, row_count bigint, leftover_files bigint")
+
+
 FAILING_WINDOW = dt.datetime(2026, 3, 15)
 
 
@@ -135,3 +179,20 @@ def microbatch_hourly_window_failure(spark: SparkSession, folder: str) -> DataFr
                              only_failed=True)
     microbatch_log.batch_run(spark, src, t, b, SECOND_RUN, model_name=name)
     return tbl.read(spark, t)
+
+
+# --------------------------------------------------------------------------
+# Results of the drills that equal no other job's, stated over the raw tables (DuckDB).
+
+REFRESH_INTERRUPTED_SQL = f"""
+SELECT 'stopped' AS stage, event_id, user_id, event_name, event_timestamp, product_id, amount, event_date,
+       TIMESTAMPTZ '2026-03-30 00:00:00+00' AS processed_at
+FROM app_events WHERE ingested_at < TIMESTAMPTZ '2026-03-30 00:00:00+00'
+UNION ALL SELECT 'rerun' AS stage, * FROM ({event_log.FULL_REFRESH_SQL})
+"""
+
+STAGING_CLEANUP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS model_name, (SELECT count(*) FROM ({sql})) AS row_count, 0 AS leftover_files"
+    for name, sql in (("event_log_append", event_log.BUFFERED_APPEND_SQL), ("customer_upsert", customers.CUSTOMER_UPSERT_SQL),
+                      ("sales_daily", sales.SALES_DAILY_SQL))
+)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators import maintenance
 from freshet.operators.select import after_high_water, arrived_before, earliest_per_key, trailing_days
-from freshet.operators.strategies import append_rows, full_refresh, insert_overwrite
+from freshet.operators.strategies import append_rows, erase, full_refresh, insert_overwrite
 from freshet.plans.common import FIRST_RUN, SECOND_RUN, prepare, stamp
 from freshet.sources import table as tbl
 from freshet.sources.inputs import EVENT_COLUMNS, load
@@ -66,7 +66,7 @@ def append_events(spark: SparkSession, source: DataFrame, t: Target, as_of: dt.d
         rows = earliest_per_key(rows.select(*EVENT_COLUMNS, "ingested_at"), ["event_id"], ["ingested_at"])
     inc = log_rows(rows, as_of)
     if full:
-        full_refresh(spark, inc, t)
+        full_refresh(spark, inc, t, hooks)
         return
     append_rows(spark, inc, t, unique_key=["event_id"] if unique else None, deduplicated=True, hooks=hooks,
                 label=label, publish_chunk=publish_chunk)
@@ -202,6 +202,26 @@ def event_log_recent(spark: SparkSession, folder: str) -> DataFrame:
     return trailing_days(tbl.read(spark, t), "event_date", 7, SECOND_RUN)
 
 
+def erase_customers(spark: SparkSession, t: Target, deletes: DataFrame) -> list[str]:
+    """Erase what deleted customers did up to their latest deletion, and what they did at no known time.
+
+    Returns the partitions that had such rows.  What a customer did after
+    coming back stays.
+    """
+    last = deletes.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("deleted_at").alias("deleted_at"))
+    doomed = tbl.materialize(spark, last, f"{t.root}_erased")
+    return erase(spark, t, doomed, lambda log, gone: (log["user_id"] == gone["customer_id"]) & (
+        log["event_timestamp"].isNull() | (log["event_timestamp"] <= gone["deleted_at"])))
+
+
+def event_log_erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole log without the activity of deleted customers."""
+    t = event_log_target(spark, "event_log_erase_customers")
+    append_events(spark, load(spark, folder, "app_events"), t, SECOND_RUN, full=True)
+    erase_customers(spark, t, load(spark, folder, "customer_deletes"))
+    return tbl.read(spark, t)
+
+
 # --------------------------------------------------------------------------
 # The same results stated as single SELECTs over the raw tables (DuckDB
 # dialect), used by the tests to check the incremental runs above.
@@ -258,3 +278,8 @@ SELECT {_COLS}, {_SECOND} AS processed_at FROM second_run
 """
 
 RECENT_EVENTS_SQL = f"SELECT * FROM ({BUFFERED_APPEND_SQL}) WHERE event_date >= DATE '2026-03-25'"
+
+ERASED_LOG_SQL = f"""
+SELECT * FROM ({FULL_REFRESH_SQL}) e WHERE NOT EXISTS (
+  SELECT 1 FROM customer_deletes d WHERE d.customer_id = e.user_id AND (e.event_timestamp IS NULL OR e.event_timestamp <= d.deleted_at))
+"""

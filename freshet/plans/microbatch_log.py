@@ -40,13 +40,13 @@ def run_text(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def windowed_rows(b: Batching, as_of: dt.datetime, *, with_run_text: bool = True):
-    """Transform: event columns, the window start, and the run's audit columns."""
+def windowed_rows(b: Batching, as_of: dt.datetime, *, with_run_text: bool = True, more: tuple[str, ...] = ()):
+    """Transform: event columns, the window start, the run's audit columns, and ``more`` columns of the source."""
     def transform(rows: DataFrame) -> DataFrame:
         cols = [*EVENT_COLUMNS, b.window_column, stamp(as_of).alias("processed_at")]
         if with_run_text:
             cols.append(F.lit(run_text(as_of)).alias("run_started_at"))
-        return rows.select(*cols)
+        return rows.select(*cols, *more)
     return transform
 
 
@@ -73,9 +73,14 @@ def _two_runs(spark: SparkSession, folder: str, name: str, b: Batching) -> Targe
 # jobs over the raw tables in ``folder``
 
 
+def daily_log(spark: SparkSession, folder: str, name: str) -> Target:
+    """The daily-window log after its two runs."""
+    return _two_runs(spark, folder, name, DAILY)
+
+
 def event_log_microbatch(spark: SparkSession, folder: str) -> DataFrame:
     """Daily windows, resuming after the last processed window with no lookback."""
-    return tbl.read(spark, _two_runs(spark, folder, "event_log_microbatch", DAILY))
+    return tbl.read(spark, daily_log(spark, folder, "event_log_microbatch"))
 
 
 def event_log_microbatch_lookback(spark: SparkSession, folder: str) -> DataFrame:
