@@ -18,12 +18,20 @@ exact text, together with neighbouring pieces up to a least length, or as the
 whole line if that is shorter.  Successive lines of figures count as one line,
 and a few figures alone are never dropped.
 
+Lines of several pieces are compared as a whole too.  A whole line that two
+documents share was copied, but a single sentence inside running text may be
+ordinary prose.  It must recur in many more documents, or stand beside a
+passage that is dropped.
+
 Passages that begin or end within sentences are found by runs of words: of the
 runs that start in any stretch of a text, the one with the least hash is
 compared, so two texts that share a long passage compare the same runs of it.
 
 A template met in several documents is recurring.  Its pieces stay in the
-first of these documents and are dropped from the others.
+first of these documents and are dropped from the others.  Near copies of that
+first document can be spared, so that a later search still finds them whole.
+They are known by a 64-bit signature, one bit for each of 64 minima over the
+document's runs of five words.
 """
 
 from __future__ import annotations
@@ -34,7 +42,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from freshet.llm.spread import with_group
+from freshet.llm.spread import keep, with_group
 from freshet.llm.tokens import Slab, SpanHasher, mix, running, slabs
 from freshet.sources.inputs import load
 
@@ -48,8 +56,14 @@ MIN_FIXED, FIXED_PER_FIELD = 5, 2
 #: Words in a compared run, and how many successive runs one is picked from: every shared passage of 50 words is found,
 #: and at most 24 words at either end of it stay.
 RUN_WORDS, RUN_CHOICE = 26, 25
+#: Documents that must have a sentence before it is dropped from running text.
+SENTENCE_DOCS = 20
+#: Words in a run behind a signature, and how many bits may differ between near copies.  At a similarity of 0.8, a
+#: tenth of the bits differ: of such pairs, 7 in 1,000 have more than this.
+SIGNED_WORDS, COPY_BITS = 5, 12
 
 _FIELD = np.uint64(0x5851F42D4C957F2D)
+_LANES = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 
@@ -67,8 +81,8 @@ def pieces(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, np.r_[at[1:], n][: len(at)], line[at]
 
 
-def _piece_templates(slab: Slab, fields: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, word after the last, template) of pieces of at least the least length; ``fields`` flags words with a digit."""
+def _piece_templates(slab: Slab, fields: np.ndarray, starts: np.ndarray, ends: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(first word, word after the last, template, inner) of pieces of at least the least length; ``fields`` flags words with a digit."""
     words = np.where(fields, _FIELD, slab.words)
     length = ends - starts
     leaf = length.astype(np.uint64)
@@ -89,11 +103,16 @@ def _piece_templates(slab: Slab, fields: np.ndarray, starts: np.ndarray, ends: n
     other = worded & long & (fixed_odd >= MIN_FIXED)
     exact = ~one & ~other
     keys = mix(leaf + np.where(long, even, whole))[one], mix(leaf - odd)[other], mix(SpanHasher(slab.words)(starts, ends) - leaf)[exact]
-    return *(np.r_[x[one], x[other], x[exact]] for x in (starts, ends)), np.concatenate(keys)
+    starts, ends, inner = (np.r_[x[one], x[other], x[exact]] for x in (starts, ends, inner))
+    return starts, ends, np.concatenate(keys), inner
+
 
+def _short_runs(slab: Slab, fields: np.ndarray, starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First word and word after the last of the least run of pieces from each short piece on, within its line.
 
-def _short_runs(slab: Slab, fields: np.ndarray, starts: np.ndarray, ends: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and word after the last of the least runs of pieces around each short piece, within its line."""
+    At the end of a line the run reaches back instead.  The third value tells
+    which runs are only a part of their line.
+    """
     short = np.flatnonzero(ends - starts < MIN_TOKENS)
     heads = np.flatnonzero(opens)
     fixed = running(~fields)
@@ -102,15 +121,11 @@ def _short_runs(slab: Slab, fields: np.ndarray, starts: np.ndarray, ends: np.nda
     heads = heads[~goes_on]
     line = np.searchsorted(heads, short, side="right") - 1
     low, high = heads[line], np.r_[heads[1:], len(starts)][line] - 1
-    ending = lambda word: np.searchsorted(ends, word)  # the piece that reaches up to a word
-    beginning = lambda word: np.searchsorted(starts, word, side="right") - 1
-    last = np.minimum(ending(starts[short] + MIN_TOKENS), high)
-    first = np.maximum(np.minimum(beginning(ends[last] - MIN_TOKENS), short), low)
-    first_before = np.maximum(beginning(ends[short] - MIN_TOKENS), low)
-    last_before = np.minimum(np.maximum(ending(starts[first_before] + MIN_TOKENS), short), high)
-    begin, after = np.r_[starts[first], starts[first_before]], np.r_[ends[last], ends[last_before]]
+    last = np.minimum(np.searchsorted(ends, starts[short] + MIN_TOKENS), high)
+    first = np.maximum(np.minimum(np.searchsorted(starts, ends[last] - MIN_TOKENS, side="right") - 1, short), low)
+    begin, after = starts[first], ends[last]
     telling = (after - begin >= MIN_TOKENS) | (fixed[after] > fixed[begin])
-    return begin[telling], after[telling]
+    return begin[telling], after[telling], ((first > low) | (last < high))[telling]
 
 
 def _picked_runs(slab: Slab, run_hash: SpanHasher) -> np.ndarray:
@@ -126,25 +141,50 @@ def _picked_runs(slab: Slab, run_hash: SpanHasher) -> np.ndarray:
 
 
 def _templates(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, word after the last, template) of all that is compared, by first word."""
+    """(first word, word after the last, template) of all that is compared, by first word.
+
+    Templates of pieces inside longer lines are odd numbers, all others even.
+    """
     starts, ends, opens = pieces(slab)
     digits = running(_DIGIT[slab.data])
     fields = digits[slab.ends] > digits[slab.starts]
     exact = SpanHasher(slab.words)
-    enough = ends - starts >= MIN_TOKENS
-    found = [_piece_templates(slab, fields, starts[enough], ends[enough])]
+    heads = np.flatnonzero(opens)
+    size = np.diff(np.r_[heads, len(starts)])
+    lines = heads[size > 1]
+    inner = np.repeat(size > 1, size)
+    begin = np.r_[starts, starts[lines]]
+    after = np.r_[ends, ends[lines + size[size > 1] - 1]]
+    inner = np.r_[inner, np.zeros(len(lines), bool)]
+    enough = after - begin >= MIN_TOKENS
+    found = [_piece_templates(slab, fields, begin[enough], after[enough], inner[enough])]
     if len(starts):
-        first, after = _short_runs(slab, fields, starts, ends, opens)
-        found.append((first, after, mix(exact(first, after) + (after - first).astype(np.uint64))))
+        first, after, part = _short_runs(slab, fields, starts, ends, opens)
+        found.append((first, after, mix(exact(first, after) + (after - first).astype(np.uint64)), part))
     picked = _picked_runs(slab, exact)
-    found.append((picked, picked + RUN_WORDS, mix(exact(picked, picked + RUN_WORDS) ^ _FIELD)))
-    first, after, keys = (np.concatenate(column) for column in zip(*found))
+    found.append((picked, picked + RUN_WORDS, mix(exact(picked, picked + RUN_WORDS) ^ _FIELD), np.zeros(len(picked), bool)))
+    first, after, keys, inner = (np.concatenate(column) for column in zip(*found))
+    keys = keys & ~np.uint64(1) | inner.astype(np.uint64)
     order = np.argsort(first, kind="stable")
     return first[order], after[order], keys[order].view(np.int64)
 
 
-def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows (template, id), each once per row of ``docs``."""
+def _signatures(slab: Slab) -> np.ndarray:
+    """A signature of each text, of which near copies share most bits."""
+    out = np.zeros(len(slab), np.uint64)
+    filled = np.flatnonzero(np.diff(slab.bounds))
+    if len(filled):
+        at = np.arange(len(slab.words))
+        end = np.minimum(at + SIGNED_WORDS, slab.bounds[1:][slab.word_owner()])
+        runs = SpanHasher(slab.words)(at, end)
+        for k, lane in enumerate(_LANES):
+            least = np.minimum.reduceat(runs * lane, slab.bounds[:-1][filled])
+            out[filled] |= (mix(least) & np.uint64(1)) << np.uint64(k)
+    return out.view(np.int64)
+
+
+def _occurrences(docs: DataFrame, key: str, text: str, signed: bool) -> DataFrame:
+    """Rows (template, id, signature), each template once per row of ``docs``; signatures are null unless ``signed``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,25 +195,42 @@ def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
                 order = np.lexsort((keys, owner))
                 fresh = np.ones(len(order), bool)
                 fresh[1:] = (np.diff(keys[order]) != 0) | (np.diff(owner[order]) != 0)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[order][fresh]), pa.array(ids[first + owner[order][fresh]])], ["template", "id"])
+                owner = owner[order][fresh]
+                marks = pa.array(_signatures(slab)[owner]) if signed else pa.nulls(len(owner), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(keys[order][fresh]), pa.array(ids[first + owner]), marks], ["template", "id", "signature"])
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(run, "template long, id long")
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(run, "template long, id long, signature long")
 
 
-def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 2) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 2,
+                            sentence_docs: int = SENTENCE_DOCS, spare_copies: bool = False) -> DataFrame:
     """``docs`` with the pieces and passages of recurring templates cut from ``text``; all rows and columns stay.
 
-    A template is recurring once ``min_docs`` rows have it; the row with the
-    smallest ``key`` keeps its pieces.  A repeat within one row is not a
-    recurrence.  A text of nothing but recurring pieces becomes empty; null
-    stays null.  ``key`` must be an integer that names a row.
+    A template is recurring once ``min_docs`` rows have it.  A sentence that is
+    only a part of its line is cut if ``sentence_docs`` rows have it, or if it
+    adjoins other cuts.  The row with the smallest ``key`` keeps its pieces.
+    With ``spare_copies`` near copies of that row keep them too.  A
+    repeat within one row is not a recurrence.  A text of nothing but recurring
+    pieces becomes empty; null stays null.  ``key`` must be an integer that
+    names a row.
     """
-    seen = _occurrences(docs, key, text)
-    recurring = with_group(seen, "template", F.count("*").alias("n"), F.min("id").alias("keeper"), having=f"n >= {min_docs:d}")
-    cuts = recurring.where("id <> keeper").groupBy("id").agg(F.collect_list("template").alias("cuts"))
+    seen = keep(_occurrences(docs, key, text, spare_copies), "templates")
+    signatures = seen.groupBy("id").agg(F.first("signature").alias("own"))
+
+    def with_keeper_signature(groups: DataFrame) -> DataFrame:
+        return groups.join(signatures.toDF("keeper", "kept"), "keeper")
+
+    recurring = with_group(
+        seen.select("template", "id"), "template", F.count("*").alias("n"), F.min("id").alias("keeper"),
+        having=f"n >= {min_docs:d}", then=with_keeper_signature if spare_copies else None,
+    ).where("id <> keeper")
+    if spare_copies:
+        recurring = recurring.join(signatures, "id").where(F.bit_count(F.col("own").bitwiseXOR(F.col("kept"))) > COPY_BITS)
+    alone = F.when((F.col("template") % 2 == 0) | (F.col("n") >= sentence_docs), F.col("template"))
+    cuts = recurring.groupBy("id").agg(F.collect_list("template").alias("cuts"), F.collect_list(alone).alias("alone")).where(F.size("alone") > 0)
     names = docs.columns
     held = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"), F.struct(*[F.col(f"`{c}`") for c in names if c != text]).alias("rest"))
-    joined = held.join(cuts, "id", "left").select("t", "cuts", "rest")
+    joined = held.join(cuts, "id", "left").select("t", "cuts", "alone", "rest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,9 +245,13 @@ def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
                 for i in range(len(slab)):
                     row = int(cut_rows[first + i])
                     own = slice(spans[i], spans[i + 1])
-                    recurs = np.isin(keys[own], np.array(batch.column(1)[row].as_py(), np.int64))
-                    texts[row] = _cut(texts[row].encode(), slab, i, *_joined(starts[own][recurs], ends[own][recurs], opens))
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(2)], ["t", "rest"])
+                    recurs, alone = (np.isin(keys[own], batch.column(c)[row].values.to_numpy()) for c in (1, 2))
+                    begin, after, alone = starts[own][recurs], ends[own][recurs], alone[recurs]
+                    # Spans that overlap or adjoin are cut together, if one of them is cut by itself.
+                    group = np.cumsum(np.r_[True, begin[1:] > np.maximum.accumulate(after)[:-1]])
+                    chosen = np.isin(group, group[alone])
+                    texts[row] = _cut(texts[row].encode(), slab, i, *_joined(begin[chosen], after[chosen], opens))
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(3)], ["t", "rest"])
 
     out = joined.mapInArrow(run, joined.select("t", "rest").schema)
     return out.select(*[F.col("t").alias(c) if c == text else F.col(f"rest.`{c}`") for c in names])

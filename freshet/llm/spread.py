@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from freshet.session import scratch_path
@@ -32,16 +34,20 @@ def join_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner", spre
     return many.withColumn("_part", part).join(copies, [key, "_part"], how).drop("_part")
 
 
-def with_group(rows: DataFrame, key: str, *aggregates: Column, having: str | None = None) -> DataFrame:
+def with_group(rows: DataFrame, key: str, *aggregates: Column, having: str | None = None,
+               then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Each row with the ``aggregates`` over all rows of its key, dealing a key's rows to up to ``SPREAD`` tasks.
 
     A key's aggregates are repeated only for the tasks that hold rows of it,
     so keys with few rows cost few copies.  Rows without a key get nulls.
-    With ``having``, only rows of keys whose aggregates meet it stay.
+    With ``having``, only rows of keys whose aggregates meet it stay.  ``then``
+    may add columns to the groups, which have one row per key.
     """
     parts = rows.withColumn("_part", F.pmod(F.xxhash64(*[c for c in rows.columns if c != key]), F.lit(SPREAD)).cast("int"))
     groups = parts.groupBy(key).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _part))").alias("_held"))
     if having:
         groups = groups.where(having)
+    if then:
+        groups = then(groups)
     held = F.filter(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda part: F.getbit("_held", part) == 1)
     return parts.join(groups.withColumn("_part", F.explode(held)).drop("_held"), [key, "_part"], "inner" if having else "left").drop("_part")

@@ -119,13 +119,31 @@ def test_short_lines_and_passages_that_break_off_recur_too(spark):
     passage = prose(90)
     own = [prose(15) for _ in range(6)]
     texts = [f"{own[0]}\nRights reserved.", f"Rights reserved.\n{own[1]}", f"{own[2]}. {short} {own[3]}", f"{own[4]}. {short} {own[5]}", f"Go on. {prose(9)}.", f"{prose(30)} {passage} {prose(30)}", f"{prose(20)} {passage} {prose(40)}"]
-    got = by_id(line_templates.without_recurring_lines(table(spark, texts)))
+    got = by_id(line_templates.without_recurring_lines(table(spark, texts), sentence_docs=2))
     assert [got[i].text for i in (0, 2, 4, 5)] == [texts[i] for i in (0, 2, 4, 5)]
     assert got[1].text == f"\n{own[1]}" and got[3].text == f"{own[4]}. {own[5]}"
     left = got[6].text.split()
     assert left[:20] == texts[6].split()[:20] and left[-40:] == texts[6].split()[-40:] and len(left) <= 60 + 2 * 24
 
 
+def test_common_sentences_stay_in_running_text(spark):
+    said, sign = "He did not know what to say.", "Sign up for our letter today."
+    texts = [f"{prose(20)}. {said} {prose(20)}." for _ in range(5)] + [f"{prose(20)}. {sign} {prose(20)}." for _ in range(line_templates.SENTENCE_DOCS)]
+    got = by_id(line_templates.without_recurring_lines(table(spark, texts)))
+    assert [got[i].text for i in range(6)] == texts[:6]
+    assert [got[i].text for i in range(6, len(texts))] == [t.replace(f"{sign} ", "") for t in texts[6:]]
+
+
+def test_near_copies_can_be_spared(spark):
+    notice, first = prose(70), prose(300).split()
+    copies = [" ".join([*first[:k], "changed", *first[k + 1 :]]) for k in (0, 90, 180)]
+    texts = [f"{prose(200)}\n{notice}", *[f"{copy}\n{notice}" for copy in copies], copies[0], f"{' '.join(first[:60])} {prose(300)}"]
+    got = by_id(line_templates.without_recurring_lines(table(spark, texts), spare_copies=True))
+    # The notice goes from all but the first text, and a copied passage from an otherwise different one.
+    assert [got[i].text for i in range(5)] == [texts[0], *[f"{copy}\n" for copy in copies], copies[0]]
+    assert len(got[5].text.split()) < 300 + 24 + 24
+
+
 def test_rows_of_different_figures_stay(spark):
     row = lambda k, n: " ".join(str(k * 100 + i) for i in range(n))
     labelled = lambda k: " ".join(f"name{'abcdefghij'[i]} {k * 50 + i}" for i in range(10))
