@@ -34,8 +34,13 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines and passages that other documents have too."""
-    return _measured(without_recurring_lines(docs))
+    """Documents without lines and passages that other documents have too.
+
+    Near copies of a document stay whole, so that the next stage can tell them
+    from documents that merely share a passage.  Documents left without a word
+    go.
+    """
+    return _measured(without_recurring_lines(docs, spare_copies=True)).where(F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
