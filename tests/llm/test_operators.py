@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm import contamination, language, licences, line_templates, mixture, near_duplicates, repetition, tool_calls, url_rules, urls, warc
 from freshet.llm.components import components
+from freshet.llm.spread import keep
 from freshet.llm.tokens import Slab
 from freshet.session import scratch_path
 
@@ -89,6 +90,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(got[i].n_shingles, got[i].component_id, got[i].kept) for i in range(len(texts))] == [(len(s), root[i], root[i] == i) for i, s in enumerate(sets)]
 
 
+def test_closer_pairs_among_texts_of_one_form_are_linked(spark):
+    fresh = lambda n: [f"w{RNG.randrange(10**9)}" for _ in range(n)]
+    form, texts = fresh(400), []
+    for i in range(1100):  # any two are 0.80 similar; of the first 60, each two neighbours are 0.87 similar
+        shared = fresh(17) if i % 2 == 0 else shared
+        texts.append([*form, *(shared if i < 60 else fresh(17)), *fresh(31)])
+    sets = [{tuple(t[k : k + 3]) for k in range(len(t) - 2)} for t in texts]
+    close = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    assert all(close(i, i + 1) for i in range(0, 60, 2)) and not any(close(i, i + 1) for i in range(59, 1099))
+    docs = keep(table(spark, [" ".join(t) for t in texts]), "one-form")
+    got = by_id(near_duplicates.near_duplicates(docs, words=3, percent=85))
+    assert [got[i].component_id for i in range(1100)] == [i - i % 2 if i < 60 else i for i in range(1100)]
+
+
 def test_components_of_a_long_chain_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(7, 7), (None, 3), (60, 50), (50, 60), (60, 50)]
     got = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
