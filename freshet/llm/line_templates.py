@@ -183,8 +183,8 @@ def _signatures(slab: Slab) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _occurrences(docs: DataFrame, key: str, text: str, signed: bool) -> DataFrame:
-    """Rows (template, id, signature), each template once per row of ``docs``; signatures are null unless ``signed``."""
+def _occurrences(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows (template, id), each template once per row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,11 +195,20 @@ def _occurrences(docs: DataFrame, key: str, text: str, signed: bool) -> DataFram
                 order = np.lexsort((keys, owner))
                 fresh = np.ones(len(order), bool)
                 fresh[1:] = (np.diff(keys[order]) != 0) | (np.diff(owner[order]) != 0)
-                owner = owner[order][fresh]
-                marks = pa.array(_signatures(slab)[owner]) if signed else pa.nulls(len(owner), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(keys[order][fresh]), pa.array(ids[first + owner]), marks], ["template", "id", "signature"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[order][fresh]), pa.array(ids[first + owner[order][fresh]])], ["template", "id"])
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(run, "template long, id long, signature long")
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(run, "template long, id long")
+
+
+def _signed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows (id, own): the signature of every text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, slab in slabs(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(slab)), pa.array(_signatures(slab))], ["id", "own"])
+
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(run, "id long, own long")
 
 
 def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 2,
@@ -214,15 +223,14 @@ def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
     pieces becomes empty; null stays null.  ``key`` must be an integer that
     names a row.
     """
-    seen = keep(_occurrences(docs, key, text, spare_copies), "templates")
-    signatures = seen.groupBy("id").agg(F.first("signature").alias("own"))
+    signatures = keep(_signed(docs, key, text), "signatures") if spare_copies else None
 
     def with_keeper_signature(groups: DataFrame) -> DataFrame:
         return groups.join(signatures.toDF("keeper", "kept"), "keeper")
 
     recurring = with_group(
-        seen.select("template", "id"), "template", F.count("*").alias("n"), F.min("id").alias("keeper"),
-        having=f"n >= {min_docs:d}", then=with_keeper_signature if spare_copies else None,
+        _occurrences(docs, key, text), "template", F.count("*").alias("n"), F.min("id").alias("keeper"),
+        having=f"n >= {min_docs:d}", then=with_keeper_signature if spare_copies else None, deal_first=True,
     ).where("id <> keeper")
     if spare_copies:
         recurring = recurring.join(signatures, "id").where(F.bit_count(F.col("own").bitwiseXOR(F.col("kept"))) > COPY_BITS)
