@@ -228,9 +228,10 @@ def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
     def with_keeper_signature(groups: DataFrame) -> DataFrame:
         return groups.join(signatures.toDF("keeper", "kept"), "keeper")
 
+    # Neighbouring documents are dealt together, so that rows which follow each other in the shuffle compress well.
     recurring = with_group(
-        _occurrences(docs, key, text), "template", F.count("*").alias("n"), F.min("id").alias("keeper"),
-        having=f"n >= {min_docs:d}", then=with_keeper_signature if spare_copies else None, deal_first=True,
+        _occurrences(docs, key, text), "template", F.min("id").alias("keeper"), F.count("*").alias("n"),
+        having=f"n >= {min_docs:d}", then=with_keeper_signature if spare_copies else None, deal_by=F.shiftright("id", 6),
     ).where("id <> keeper")
     if spare_copies:
         recurring = recurring.join(signatures, "id").where(F.bit_count(F.col("own").bitwiseXOR(F.col("kept"))) > COPY_BITS)

@@ -37,19 +37,20 @@ def join_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner", spre
 
 
 def with_group(rows: DataFrame, key: str, *aggregates: Column, having: str | None = None,
-               then: Callable[[DataFrame], DataFrame] | None = None, deal_first: bool = False) -> DataFrame:
+               then: Callable[[DataFrame], DataFrame] | None = None, deal_by: Column | None = None) -> DataFrame:
     """Each row with the ``aggregates`` over all rows of its key, dealing a key's rows to up to ``SPREAD`` tasks.
 
     A key's aggregates are repeated only for the tasks that hold rows of it,
     so keys with few rows cost few copies.  Rows without a key get nulls.
     With ``having``, only rows of keys whose aggregates meet it stay.  ``then``
     may add columns to the groups, which have one row per key.  With
-    ``deal_first`` the rows are shuffled once before they are grouped, and the
-    join reads the same shuffle again, so costly rows are computed only once.
-    Rows with a null are then left out.
+    ``deal_by`` a key's rows are dealt by that column, and shuffled once before
+    they are grouped; the join reads the same shuffle again, so costly rows are
+    computed only once.  Rows with a null are then left out.
     """
-    parts = rows.withColumn("_part", F.pmod(F.xxhash64(*[c for c in rows.columns if c != key]), F.lit(SPREAD)).cast("int"))
-    if deal_first:
+    dealt = [c for c in rows.columns if c != key] if deal_by is None else [deal_by]
+    parts = rows.withColumn("_part", F.pmod(F.xxhash64(*dealt), F.lit(SPREAD)).cast("int"))
+    if deal_by is not None:
         # The join asks for these filters anyway; stated here, both readers of the shuffle have the same plan.
         parts = parts.where(reduce(and_, [F.col(c).isNotNull() for c in parts.columns])).repartition(key, "_part")
     groups = parts.groupBy(key).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _part))").alias("_held"))
