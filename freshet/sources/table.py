@@ -160,11 +160,18 @@ def read(spark: SparkSession, t: Target) -> DataFrame:
     return read_parquet(spark, f"{t.root}/{meta['data']}", StructType.fromJson(meta["schema"]), meta.get("partition_by"))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> DataFrame:
-    """Parquet rows in the given columns, with partition values as they were before writing."""
+def read_parquet(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None,
+                 files: list[str] | None = None) -> DataFrame:
+    """Parquet rows in the given columns, with partition values as they were before writing.
+
+    With ``files``, paths below ``path``, only those are read.
+    """
     text = F.col(partition_by) if partition_by else None
     plain = F.when(text.rlike("^_+$"), F.expr(f"left(`{partition_by}`, length(`{partition_by}`) - 1)")).otherwise(text) if partition_by else None
-    return spark.read.schema(schema).parquet(path).select(*[
+    if files == []:
+        return spark.createDataFrame([], schema)
+    source = spark.read.schema(schema).option("basePath", path)
+    return source.parquet(*([path] if files is None else [f"{path}/{f}" for f in files])).select(*[
         plain.alias(f.name) if f.name == partition_by and isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
         for f in schema.fields
     ])

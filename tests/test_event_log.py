@@ -124,6 +124,38 @@ def test_column_stats_shape(spark, small):
         assert abs(r["distinct_count"] - exact) <= 0.05 * exact + 1
 
 
+def test_statistics_read_only_new_files(spark, small):
+    t = ev.event_log_target(spark, "stats_growth")
+    src = ev.load(spark, small, "app_events")
+    stats = lambda: {r["column_name"]: r for r in ev.maintenance.analyze(spark, t).collect()}
+    unread = lambda: ev.maintenance.unread_files(ev.maintenance.live_files(spark, t), ev.maintenance._known_files(spark, t))
+
+    def check():
+        got, log = stats(), tbl.read(spark, t)
+        assert unread() == ([], [])
+        for c in log.columns:
+            exact = log.selectExpr("count(*) n", f"count_if({c} is null) nulls", f"count(distinct {c}) d", f"cast(min({c}) as string) lo", f"cast(max({c}) as string) hi").first()
+            r = got[c]
+            assert (r["row_count"], r["null_count"], r["min_value"], r["max_value"]) == (exact.n, exact.nulls, exact.lo, exact.hi), c
+            assert abs(r["distinct_count"] - exact.d) <= 0.05 * exact.d + 1, c
+
+    ev.append_events(spark, ev.arrived_before(src, "ingested_at", ev.FIRST_RUN), t, ev.FIRST_RUN, full=True)
+    check()
+    before = ev.maintenance.live_files(spark, t)
+    ev.append_events(spark, src, t, ev.SECOND_RUN)
+    after = ev.maintenance.live_files(spark, t)
+    assert unread() == (sorted(set().union(*after.values()) - set().union(*before.values())), [])
+    check()
+    ev.overwrite_events(spark, src, t, ev.SECOND_RUN)
+    files, rewritten = unread()
+    assert rewritten and {f.split("=")[1].split("/")[0] for f in files} == set(rewritten)
+    check()
+    tbl.replace(spark, tbl.read(spark, t).limit(0), t, rewritten)  # partitions left without rows
+    check()
+    ev.append_events(spark, src.limit(0), t, ev.SECOND_RUN, full=True)
+    check()
+
+
 def test_tracked_mark_follows_appends(spark, small):
     from pyspark.sql import functions as F
     t = ev.event_log_target(spark, "marks")
