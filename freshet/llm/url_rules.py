@@ -55,31 +55,50 @@ def url_tokens(url: str = "url") -> Column:
     return F.array_sort(F.array_distinct(F.filter(tokens, lambda t: F.length(t) > 1)))
 
 
+def _frequent_tokens(rows: DataFrame, tokens: str) -> DataFrame:
+    """Rows (token, together, freq): frequent tokens, with those that occur in just the same rows as one entry.
+
+    An entry is named by its first token.  There are at most as many entries as
+    a URL has tokens on average, divided by the least support.
+    """
+    met = rows.select(F.explode(tokens).alias("token"), F.xxhash64(tokens).cast("decimal(20,0)").alias("basket"))
+    counted = met.groupBy("token").agg(F.sum("basket").alias("baskets"), F.count("*").alias("freq")).where(F.col("freq") >= MIN_SUPPORT * rows.count())
+    together = counted.groupBy("baskets", "freq").agg(F.array_sort(F.collect_list("token")).alias("together"))
+    return keep(together.select(F.col("together")[0].alias("token"), "together", "freq"), "url-tokens")
+
+
 def mine_rules(labelled: DataFrame, tokens: str, blocked: str) -> DataFrame:
-    """Token combinations that call for a block: rows (head, tokens, confidence).
+    """Token combinations that call for a block: rows (head, wanted, confidence).
 
     ``blocked`` is a boolean column; rows where it is null teach nothing.  A
     rule is left out if part of its tokens is a rule with as much confidence.
-    ``head`` is the rarest token.
+
+    Tokens that always occur together, such as the segments of a deep path,
+    are mined as one, since their combinations would all be the same rule.  Any
+    of them will do: a URL fits if it has a token of each array in ``wanted``.
+    ``head`` is a token of the rarest; a rule has one row for each.
     """
     rows = labelled.where(F.col(blocked).isNotNull())
-    baskets = rows.select(F.when(F.col(blocked), F.concat(tokens, F.array(F.lit(_BLOCK)))).otherwise(F.col(tokens)).alias("items"))
+    frequent = _frequent_tokens(rows, tokens)
+    doubles = [r["token"] for r in frequent.select(F.explode(F.slice("together", 2, F.size("together"))).alias("token")).collect()]
+    items = F.filter(tokens, lambda t: ~t.isin(doubles))
+    baskets = rows.select(F.when(F.col(blocked), F.concat(items, F.array(F.lit(_BLOCK)))).otherwise(items).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
-    singles = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     rules = model.associationRules.where(F.col("consequent")[0] == _BLOCK).select(F.array_sort("antecedent").alias("tokens"), "confidence")
-    headed = rules.withColumn("token", F.explode("tokens")).join(singles, "token").groupBy("tokens", "confidence")
-    headed = keep(headed.agg(F.min_by("token", F.struct("freq", "token")).alias("head")), "url-rules")
+    headed = rules.withColumn("token", F.explode("tokens")).join(frequent, "token").groupBy("tokens", "confidence")
+    rarest = F.min_by(F.struct("token", "together"), F.struct("freq", "token"))
+    headed = keep(headed.agg(rarest.alias("rarest"), F.collect_list("together").alias("wanted")).withColumn("head", F.col("rarest.token")), "url-rules")
     wide = headed.select(F.col("tokens").alias("wide"), F.col("confidence").alias("c"), F.explode("tokens").alias("head"))
     part = (F.size("tokens") < F.size("wide")) & (F.size(F.array_except("tokens", "wide")) == 0) & (F.col("confidence") >= F.col("c"))
-    implied = wide.join(headed, "head").where(part).select(F.col("wide").alias("tokens")).distinct()
-    return headed.join(implied, "tokens", "left_anti").select("head", "tokens", "confidence")
+    implied = wide.join(headed.select("head", "tokens", "confidence"), "head").where(part).select(F.col("wide").alias("tokens")).distinct()
+    return headed.join(implied, "tokens", "left_anti").select(F.explode("rarest.together").alias("head"), "wanted", "confidence")
 
 
 def matches(urls: DataFrame, key: str, tokens: str, rules: DataFrame) -> DataFrame:
-    """Rows (key, confidence): the best rule whose tokens a URL has all of; URLs without one are left out."""
-    filed = rules.select(F.col("tokens").alias("wanted"), "confidence", "head")
-    met = urls.select(key, tokens, F.explode(tokens).alias("head")).join(filed, "head")
-    return met.where(F.size(F.array_except("wanted", tokens)) == 0).groupBy(key).agg(F.max("confidence").alias("confidence"))
+    """Rows (key, confidence): the best rule that a URL's tokens fit; URLs without one are left out."""
+    met = urls.select(key, tokens, F.explode(tokens).alias("head")).join(rules, "head")
+    fits = F.forall("wanted", lambda any_of: F.arrays_overlap(any_of, F.col(tokens)))
+    return met.where(fits).groupBy(key).agg(F.max("confidence").alias("confidence"))
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str, str]] = CRAWL_RULES, key: str = "page_id", url: str = "url") -> DataFrame:
