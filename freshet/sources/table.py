@@ -170,8 +170,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, partition_b
     plain = F.when(text.rlike("^_+$"), F.expr(f"left(`{partition_by}`, length(`{partition_by}`) - 1)")).otherwise(text) if partition_by else None
     if files == []:
         return spark.createDataFrame([], schema)
-    source = spark.read.schema(schema).option("basePath", path)
-    return source.parquet(*([path] if files is None else [f"{path}/{f}" for f in files])).select(*[
+    source = spark.read.schema(schema)
+    found = source.parquet(path) if files is None else source.option("basePath", path).parquet(*[f"{path}/{f}" for f in files])
+    return found.select(*[
         plain.alias(f.name) if f.name == partition_by and isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
         for f in schema.fields
     ])
