@@ -4,19 +4,15 @@
    collapsed to one representative.
 2. Many universal hash functions give the set's minima; bands of minima are
    the keys by which similar sets meet.
-3. Within a band key, every member is paired with a few well-placed members
-   instead of with all others.  The best placed one is the member that meets
-   most others over all its bands: among edited copies that is the original.
+3. Within a band key, every member is first paired with a few well-placed
+   members instead of with all others.  The best placed one is the member that
+   meets most others over all its bands: among edited copies that is the original.
 4. Pairs whose signatures (a byte of every minimum) differ too much are
    dropped; the others are confirmed on the full shingle sets of both texts.
-5. Texts made from one form are all similar, but may be too different to be
-   linked, and then their common part hides which of them are closer.  For each
-   pair that isn't confirmed, what one text has beyond the other gets minima of
-   its own.  Texts that share such a minimum beyond the same third text are
-   paired, too.
-6. Confirmed links are joined into components.  Band keys whose members are
-   still in several components get further rounds with other members placed
-   first, until rounds stop confirming new links.
+5. Confirmed links are joined into components.  In band keys whose members are
+   still in several components, every two members of different components are
+   compared on their full shingle sets.  So no link between texts that share a
+   band key is missed, and only pairs that are joined already are left out.
 """
 
 from __future__ import annotations
@@ -29,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from freshet.llm.components import components
-from freshet.llm.spread import keep, with_group
+from freshet.llm.spread import join_one, keep, with_group
 from freshet.llm.tokens import ASCII_LOWER, mix, slabs
 from freshet.sources.inputs import load
 
@@ -38,11 +34,8 @@ BANDS, BAND_ROWS = 24, 4
 #: A pair needs signatures that agree in the asked share of places less this one.  At similarity 0.8 a pair fails once
 #: in 300 million times, at 0.85 less often.
 SIGNATURE_SLACK = 0.25
-#: Minima of what a text has beyond another.  Two texts at similarity 0.86 made from a form that alone makes texts 0.8
-#: similar share a fifth of that, and miss each other once in 50,000 times.
-BEYOND = 48
-#: The search ends after so many rounds in a row that confirm no new link.
-PATIENCE = 2
+#: Large band keys are compared in blocks of about so many texts; one of many shingles counts as several.
+BLOCK, BLOCK_SHINGLES = 256, 4096
 
 _rng = np.random.default_rng(7)
 _MULTIPLY = _rng.integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,60 +105,41 @@ def alike(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
-def _beyond(shingles: np.ndarray, other: np.ndarray, other_id: int) -> np.ndarray:
-    """Keys by which texts meet that share shingles beyond those of the text ``other_id``."""
-    own = np.setdiff1d(shingles, other, assume_unique=True)
-    if not len(own):
-        return np.zeros(0, np.int64)
-    least = np.full(BEYOND, np.iinfo(np.uint64).max, np.uint64)
-    for a in range(0, len(own), 2048):
-        np.minimum(least, (own[a : a + 2048, None] * _MULTIPLY[:BEYOND] + _ADD[:BEYOND]).min(0), out=least)
-    return mix(least * _JOIN[9] + mix(np.array([other_id], np.int64).view(np.uint64)) + np.arange(BEYOND, dtype=np.uint64)).view(np.int64)
+def _texts(docs: DataFrame, key: str, text: str, ids: DataFrame) -> DataFrame:
+    """Rows (id, t) of ``docs`` for the ``ids``.
 
+    The ids are stored first: Spark then knows how few they are, and picks
+    their texts while it reads ``docs`` instead of moving all texts.
+    """
+    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t")).join(keep(ids.distinct(), "ids"), "id", "left_semi")
 
-def compared(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Each of ``pairs`` (a, b), a stored table, with the keys of what either text has beyond the other.
-
-    The keys are null for linked pairs: those whose full shingle sets have
-    100 * intersection >= percent * union.
 
-    The ids in pairs are stored first: Spark then knows how few they are, and
-    picks their texts while it reads ``docs`` instead of moving all texts.
-    """
-    ids = keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
-    texts = keep(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t")).join(ids, "id", "left_semi"), "paired-texts")
+def confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b), a stored table, whose full shingle sets have 100 * intersection >= percent * union."""
+    texts = keep(_texts(docs, key, text, pairs.select(F.explode(F.array("a", "b")).alias("id"))), "paired-texts")
     both = pairs.join(texts.withColumnsRenamed({"id": "a", "t": "ta"}), "a").join(texts.withColumnsRenamed({"id": "b", "t": "tb"}), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (batch.column(i).to_numpy() for i in (0, 1))
+            b = batch.column(1).to_numpy()
             fresh = np.r_[True, b[1:] != b[:-1]]  # rows arrive by b, whose set is then built once
             firsts = shingle_sets(batch.column(3).filter(pa.array(fresh)), words)
-            found: list[dict] = []
+            linked = np.zeros(len(b), bool)
             for i, one in enumerate(shingle_sets(batch.column(2), words)):
                 if fresh[i]:
                     other = next(firsts)
                 same = len(np.intersect1d(one, other, assume_unique=True))
-                row = {"a": int(a[i]), "b": int(b[i]), "beyond_a": None, "beyond_b": None}
-                if 100 * same < percent * (len(one) + len(other) - same):
-                    row |= {"beyond_a": _beyond(other, one, a[i]), "beyond_b": _beyond(one, other, b[i])}
-                found.append(row)
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-    keys = pa.list_(pa.int64())
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("beyond_a", keys), ("beyond_b", keys)])
-    return both.select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long, beyond_a array<long>, beyond_b array<long>")
+                linked[i] = 100 * same >= percent * (len(one) + len(other) - same)
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-
-def _linked(found: DataFrame) -> DataFrame:
-    return found.where("beyond_a is null").select("a", "b")
+    return both.select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long")
 
 
 def _met(keys: DataFrame) -> DataFrame:
-    """Members (id, band) of keys that several texts have, with the key's size and how many texts each member meets."""
+    """Members (id, size, band) of keys that several texts have, with the key's size and how many texts each member meets."""
     shared = with_group(keys, "band", F.count("*").alias("n")).where("n > 1")
-    met = shared.groupBy("id").agg(F.sum("n").alias("met"), F.collect_list(F.struct("band", "n")).alias("bands"))
-    return met.select("id", "met", F.inline("bands"))
+    met = shared.groupBy("id").agg(F.first("size").alias("size"), F.sum("n").alias("met"), F.collect_list(F.struct("band", "n")).alias("bands"))
+    return met.select("id", "size", "met", F.inline("bands"))
 
 
 def _placed(members: DataFrame, placed_first: list) -> DataFrame:
@@ -175,11 +149,67 @@ def _placed(members: DataFrame, placed_first: list) -> DataFrame:
     return pairs.where("id <> other").select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
 
 
-def _split(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """Members of the band keys that still have members in several components, with their component."""
-    current = members.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    ends = with_group(current, "band", F.min("component").alias("low"), F.max("component").alias("high"))
-    return keep(ends.where("low <> high").drop("low", "high"), "unsettled")
+def _blocks(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows (band, i, j, id, component, block): members of band keys in several components, as blocks i and j to be compared.
+
+    The members of a key's largest component are never compared with each
+    other, so a few texts beside a large component cost one pass over it.
+    """
+    current = members.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"), (1 + F.expr(f"size div {BLOCK_SHINGLES}")).alias("weight"))
+    held = current.groupBy("band", "component").agg(F.sum("weight").alias("w"))
+    keys = held.groupBy("band").agg(F.max_by("component", F.struct("w", "component")).alias("main"), F.sum("w").alias("all"), F.max("w").alias("most")).where("all > most")
+    small = F.col("all") <= BLOCK
+    keys = keys.select(
+        "band", "main", F.when(small, 1).otherwise(F.ceil((F.col("all") - F.col("most")) / BLOCK)).alias("others"),
+        F.when(small, 0).otherwise(F.ceil(F.col("most") / BLOCK)).alias("mains"))
+    in_main = (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    block = F.when(in_main, F.col("others") + F.pmod(F.xxhash64("id"), "mains")).otherwise(F.pmod(F.xxhash64("id"), "others"))
+    facing = F.sequence(F.lit(0).cast("long"), F.when(in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1))
+    dealt = join_one(current, keep(keys, "split-keys"), "band").select("band", "id", "component", block.alias("block"), F.explode(facing).alias("other"))
+    return dealt.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component", "block")
+
+
+def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the sets ``left`` has in common with each of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held[column] > 1
+    owner, column = owner[common], (np.cumsum(held > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    counts = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, (start, start + 4096))
+        has = np.zeros((len(sets), column[b - 1] - start + 1), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        counts += has[left] @ has[right].T
+    return counts
+
+
+def _links_between(blocks: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of different components in ``blocks``, a stored table; one for every two components of a block."""
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, component, block = (rows.column(c).to_numpy() for c in ("id", "component", "block"))
+        i, j = rows.column("i")[0].as_py(), rows.column("j")[0].as_py()
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        same = _shared(sets, left, right)
+        close = 100 * same >= percent * (sizes[left][:, None] + sizes[right] - same)
+        a, b = np.nonzero(close & (component[left][:, None] != component[right]))
+        a, b = left[a], right[b]
+        _, first = np.unique(np.stack([component[a], component[b]]), axis=1, return_index=True)
+        return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
+
+    sets = keep(_texts(docs, key, text, blocks.select("id")).mapInArrow(shingled, "id long, shingles binary"), "shingles")
+    return blocks.join(sets, "id").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -189,57 +219,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     have a similarity of at least ``percent`` percent.  One row of each
     component is kept.  Null, empty and blank texts have no shingles and link
     with nothing, so each is kept.  ``key`` must be an integer without
-    repeats; other columns are not read.  Texts are read again in every round
-    that has pairs to confirm, so ``docs`` should be a stored table.
+    repeats; other columns are not read.  Texts are read again to confirm
+    pairs, so ``docs`` should be a stored table.
     """
     sketched = keep(sketches(docs, key, text, words), "sketches")
-    sets = sketched.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    keys = keep(sets.select("id", F.explode("bands").alias("band")), "bands")
+    sets = sketched.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+    keys = keep(sets.select("id", "size", F.explode("bands").alias("band")), "bands")
     members = keep(_met(keys), "members")
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        return keep(compared(keep(alike(pairs, sketched, percent), "alike"), docs, key, text, words, percent), "compared")
-
-    def apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
-        """Those of ``pairs`` that no chain of links joins yet."""
-        for end in ("a", "b"):
-            pairs = pairs.join(joined.toDF(end, f"component_{end}"), end, "left")
-        return pairs.where("coalesce(component_a, a) <> coalesce(component_b, b)").drop("component_a", "component_b")
-
     firsts = [F.max_by("id", F.struct("met", -F.col("id"))), F.min("id"), F.max("id")]
-    pairs = keep(_placed(members, firsts), "tried")
-    found = compare(pairs)
-    links = _linked(found)
+    pairs = keep(alike(_placed(members, firsts), sketched, percent), "alike")
+    links = keep(confirmed(pairs, docs, key, text, words, percent), "confirmed")
     joined = components(links, "a", "b")
 
-    sides = F.array(F.struct(F.col("b").alias("id"), F.col("beyond_a").alias("bands")), F.struct(F.col("a").alias("id"), F.col("beyond_b").alias("bands")))
-    beyond = apart(found.where("beyond_a is not null"), joined).select(F.explode(sides).alias("side"))
-    beyond = keep(_met(beyond.select("side.id", F.explode("side.bands").alias("band"))), "beyond")
-    if not beyond.isEmpty():
-        more = keep(apart(_placed(beyond, firsts[:1]).join(pairs, ["a", "b"], "left_anti"), joined), "tried")
-        pairs, more = pairs.unionByName(more), _linked(compare(more))
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            joined = components(links, "a", "b")
-
     # Up to three members of a band key have all met by now.
-    unsettled = _split(members.where("n > 3").select("id", "met", "band"), joined)
-    fruitless = turn = 0
-    while fruitless < PATIENCE and not unsettled.isEmpty():
-        turn += 1
-        order = F.struct(F.xxhash64("component", F.lit(turn)), "met", "id")
-        more = with_group(unsettled, "band", F.max_by(F.struct("id", "component"), order).alias("f")).where("component <> f.component")
-        more = more.select(F.greatest("id", "f.id").alias("a"), F.least("id", "f.id").alias("b")).distinct()
-        more = keep(more.join(pairs, ["a", "b"], "left_anti"), "tried")
-        pairs = pairs.unionByName(more)
-        more = keep(alike(more, sketched, percent), "alike")
-        found = more if more.isEmpty() else keep(_linked(compared(more, docs, key, text, words, percent)), "confirmed")
-        if found.isEmpty():
-            fruitless += 1
-            continue
-        fruitless, links = 0, links.unionByName(found)
-        joined = components(links, "a", "b")
-        unsettled = _split(unsettled.select("id", "met", "band"), joined)
+    blocks = keep(_blocks(members.where("n > 3"), joined), "blocks")
+    if not blocks.isEmpty():
+        more = keep(_links_between(blocks, docs, key, text, words, percent), "confirmed")
+        if not more.isEmpty():
+            joined = components(links.unionByName(more), "a", "b")
 
     # A set's links are those of its smallest id, and no component is larger than that.
     found = sketched.select("id", "n_shingles", "digest").join(joined.withColumnRenamed("node", "id"), "id", "left")

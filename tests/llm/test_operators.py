@@ -104,6 +104,21 @@ def test_closer_pairs_among_texts_of_one_form_are_linked(spark):
     assert [got[i].component_id for i in range(1100)] == [i - i % 2 if i < 60 else i for i in range(1100)]
 
 
+def test_texts_linked_only_to_an_ordinary_member_of_a_large_group_are_found(spark):
+    fresh = lambda n: [f"w{RNG.randrange(10**9)}" for _ in range(n)]
+    form = fresh(400)
+    copies = [form[: 5 * i + 2] + fresh(1) + form[5 * i + 3 :] for i in range(40)]  # each is 0.98 similar to the form
+    edited = [c[:300] + fresh(28) + c[328:] for c in copies[5:11]]  # 0.86 similar to its copy, less to all others
+    apart = [form[:300] + fresh(31) + form[331:] for _ in range(1000)]  # 0.847 similar to the form, less to the others
+    texts = [*copies[:20], form, *edited, *apart, *copies[20:]]
+    sets = [{tuple(t[k : k + 3]) for k in range(len(t) - 2)} for t in texts]
+    close = lambda a: sum(100 * len(a & b) >= 85 * len(a | b) for b in sets)
+    assert [close(s) for s in sets[21:30]] == [2] * 6 + [1] * 3
+    docs = keep(table(spark, [" ".join(t) for t in texts]), "large-group")
+    got = by_id(near_duplicates.near_duplicates(docs, words=3, percent=85))
+    assert [got[i].component_id for i in range(len(texts))] == [0] * 27 + list(range(27, 1027)) + [0] * 20
+
+
 def test_components_of_a_long_chain_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(7, 7), (None, 3), (60, 50), (50, 60), (60, 50)]
     got = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
