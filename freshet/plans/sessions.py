@@ -44,18 +44,31 @@ def _bins(events: DataFrame) -> DataFrame:
 
 
 def visits(events: DataFrame) -> DataFrame:
-    """One row per visit of the events' users; an event id counts once in a visit however often it arrived."""
+    """One row per visit of the events' users; an event id counts once in a visit however often it arrived.
+
+    Ids that occur in one bin only are counted there, and just the counts move
+    on.  Ids found in several bins of a user may be in one visit several times,
+    so they keep rows of their own until visits are known.
+    """
+    flags = [F.coalesce(F.col("event_name") == name, F.lit(False)).alias(c) for c, name in COUNTED.items()]
+    seen = _binned(events).select("user_id", "event_id", "bin", "event_timestamp", *flags).repartition("user_id", "event_id")
+    per_bin = seen.groupBy("user_id", "event_id", "bin").agg(
+        F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"), *[F.bool_or(c).alias(c) for c in COUNTED])
+    again = F.count("*").over(Window.partitionBy("user_id", "event_id")) > 1
+    counts = ["num_events", *COUNTED]
+    bins = per_bin.withColumn("again", again).groupBy("user_id", "bin", "again", F.when(F.col("again"), F.col("event_id")).alias("id")).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.count("event_id").alias("num_events"), *[F.count_if(F.col(c)).alias(c) for c in COUNTED])
+
     line = Window.partitionBy("user_id").orderBy("bin")
+    one_bin = line.rangeBetween(Window.currentRow, Window.currentRow)
+    bins = bins.withColumn("first", F.min("first").over(one_bin)).withColumn("last", F.max("last").over(one_bin))
     quiet = _micros("first") - F.lag(_micros("last")).over(line)
     starts = F.when(quiet.isNull() | (quiet >= GAP), F.col("first"))
-    bins = _bins(events).withColumn("start", starts).select("user_id", "bin", F.last("start", ignorenulls=True).over(line).alias("session_start"))
-    flags = {c: F.coalesce(F.bool_or(F.col("event_name") == name), F.lit(False)).alias(c) for c, name in COUNTED.items()}
-    per_bin = _binned(events).groupBy("user_id", "bin", "event_id").agg(F.max("event_timestamp").alias("last"), *flags.values())
-    per_id = per_bin.join(bins, ["user_id", "bin"]).groupBy("user_id", "session_start", "event_id").agg(
-        F.max("last").alias("last"), *[F.bool_or(c).alias(c) for c in COUNTED])
+    placed = bins.withColumn("start", starts).withColumn("session_start", F.last("start", ignorenulls=True).over(line))
+    once = [F.when(F.col("again"), F.max(c)).otherwise(F.sum(c)).alias(c) for c in counts]
+    per_id = placed.groupBy("user_id", "session_start", "again", "id").agg(F.max("last").alias("last"), *once)
     return per_id.groupBy("user_id", "session_start").agg(
-        F.max("last").alias("session_end"), F.count("event_id").alias("num_events"), *[F.count_if(F.col(c)).alias(c) for c in COUNTED]
-    ).withColumn("session_date", F.to_date("session_start"))
+        F.max("last").alias("session_end"), *[F.sum(c).alias(c) for c in counts]).withColumn("session_date", F.to_date("session_start"))
 
 
 def _days(df: DataFrame, first: Column, last: Column) -> DataFrame:

@@ -55,3 +55,14 @@ def test_late_events_join_visits_across_midnight(spark):
     got = sorted((r.user_id, r.session_start, r.session_end, r.num_events, r.num_views, r.num_purchases, r.processed_at.day) for r in tbl.read(spark, t).collect())
     # A gap of exactly 30 minutes parts two visits.
     assert got == [("u", at(0), at(79), 4, 4, 0, 3), ("u", at(110), at(110), 1, 0, 1, 2), ("u", at(140), at(140), 1, 0, 0, 2), ("w", at(0), at(0), 1, 1, 0, 2)]
+
+
+def test_ids_that_return_count_once_a_visit_and_events_are_moved_three_times(spark, capsys):
+    at = lambda minutes: dt.datetime(2026, 1, 1, 9, 0) + dt.timedelta(minutes=minutes)
+    rows = [("a", "u", "view", at(0)), ("b", "u", "view", at(20)), ("a", "u", "purchase", at(35)), ("a", "u", "view", at(61)), ("a", "u", "view", at(200)), ("c", "u", "view", at(201))]
+    found = sessions.visits(spark.createDataFrame(rows, "event_id string, user_id string, event_name string, event_timestamp timestamp"))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+    got = sorted((r.session_start, r.session_end, r.num_events, r.num_views, r.num_purchases) for r in found.collect())
+    assert got == [(at(0), at(61), 2, 2, 1), (at(200), at(201), 2, 2, 0)]
