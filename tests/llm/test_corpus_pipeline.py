@@ -66,3 +66,14 @@ def test_the_mix_has_the_columns_and_words_of_its_documents(stages):
     after = stages[0]
     mixed = after["mix"]
     assert mixed.count() > 0 and mixed.where(F.length("text") != F.col("n_chars")).count() == 0
+
+
+def test_copies_of_ordinary_members_of_a_large_group_go(spark):
+    fresh = lambda n: [f"w{RNG.randrange(10**9)}" for _ in range(n)]
+    form = fresh(400)
+    copies = [fresh(1) + form[1:] for _ in range(40)]
+    edited = [c[:300] + fresh(40) + c[340:] for c in copies[5:11]]  # 0.8 similar to its copy, less to all others
+    apart = [form[:300] + fresh(43) + form[343:] for _ in range(1000)]  # 0.79 similar to the form, less to the others
+    texts = [*copies[:20], form, *edited, *apart, *copies[20:]]
+    docs = corpus_pipeline.keep(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), "large-group")
+    assert ids(corpus_pipeline.one_of_each(spark, docs, "")) == {0, *range(27, 1027)}
