@@ -3,8 +3,10 @@
 Each table is independent (own location, own source), so the builds run as
 concurrent Spark jobs from a small thread pool, like a project runner with
 several threads; one failing table is reported and does not stop the
-others.  After the incremental runs the declared unique and not-null tests
-run against the tables and their report is written as a table.
+others.  Most of them keep events by date and user, so the raw events are
+brought into that order once for all.  After the incremental runs the
+declared unique and not-null tests run against the tables and their report is
+written as a table.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from freshet.sources.inputs import load
 from freshet.sources.table import Target
 
 THREADS = 4
+#: The order in which most event tables keep their rows.
+EVENT_ORDER = (event_log.LOG_PARTITION, *event_log.LOG_CLUSTER)
+#: Ordering the events takes longer than it saves if fewer tables share it.
+SHARED_FROM = 5
 
 LOG = logging.getLogger(__name__)
 
@@ -37,6 +43,7 @@ class Model:
     partition_by: str | None
     cluster_by: tuple[str, ...]
     run: Callable[[SparkSession, DataFrame, Target, bool], None]
+    in_order: bool = False  # keeps event rows as they come, in about EVENT_ORDER
 
 
 def _maintained(spark, src, t, first):
@@ -47,7 +54,8 @@ def _maintained(spark, src, t, first):
 
 MODELS = [
     Model("event_log_append", "app_events", "event_date", event_log.LOG_CLUSTER,
-          lambda s, src, t, first: event_log.append_events(s, src, t, FIRST_RUN if first else SECOND_RUN, full=first)),
+          lambda s, src, t, first: event_log.append_events(s, src, t, FIRST_RUN if first else SECOND_RUN, full=first),
+          in_order=True),
     Model("customer_upsert", "customer_feed", "country", ("customer_id",),
           lambda s, src, t, first: customers.upsert_run(s, src, t, FIRST_RUN if first else SECOND_RUN, full=first)),
     Model("customer_upsert_hashed", "customer_feed", "country", ("customer_sk",),
@@ -63,7 +71,7 @@ MODELS = [
               full=first)),
     Model("event_log_overwrite", "app_events", "event_date", event_log.LOG_CLUSTER,
           lambda s, src, t, first: event_log.overwrite_events(s, src, t, FIRST_RUN if first else SECOND_RUN,
-                                                              full=first)),
+                                                              full=first), in_order=True),
     Model("user_activity_overwrite", "app_events", "event_date", ("user_id", "event_name"),
           lambda s, src, t, first: activity.activity_run(s, src, t, FIRST_RUN if first else SECOND_RUN, full=first)),
     Model("user_activity_replace", "app_events", "event_date", ("user_id", "event_name"),
@@ -74,10 +82,12 @@ MODELS = [
     Model("event_log_microbatch", "app_events", "batch_day", (),
           lambda s, src, t, first: microbatch_log.batch_run(s, src, t, microbatch_log.DAILY,
                                                             FIRST_RUN if first else SECOND_RUN,
-                                                            model_name="event_log_microbatch", full=first)),
-    Model("event_log_maintained", "app_events", "event_date", event_log.LOG_CLUSTER, _maintained),
+                                                            model_name="event_log_microbatch", full=first),
+          in_order=True),
+    Model("event_log_maintained", "app_events", "event_date", event_log.LOG_CLUSTER, _maintained, in_order=True),
     Model("event_log_clustered", "app_events", None, ("event_date", "user_id"),
-          lambda s, src, t, first: event_log.append_events(s, src, t, FIRST_RUN if first else SECOND_RUN, full=first)),
+          lambda s, src, t, first: event_log.append_events(s, src, t, FIRST_RUN if first else SECOND_RUN, full=first),
+          in_order=True),
 ]
 
 # The declared tests of the maintained tables.
@@ -102,10 +112,16 @@ def _first_source(m: Model, src: DataFrame) -> DataFrame:
 
 def build(spark: SparkSession, folder: str, models: list[Model], root: str) -> dict[str, tuple]:
     """Run each model twice into ``root/<name>``; returns {name: (target, rows 1, rows 2, error)}."""
+    shared = sum(m.in_order for m in models) >= SHARED_FROM
+
+    def source() -> DataFrame:
+        raw = load(spark, folder, "app_events")
+        return tbl.kept_in_order(raw, *EVENT_ORDER) if shared else raw
+
     def one(m: Model):
-        t = Target(f"{root}/{m.name}", m.partition_by, m.cluster_by)
+        t = Target(f"{root}/{m.name}", m.partition_by, m.cluster_by, shared and m.in_order)
         try:
-            src = load(spark, folder, m.source)
+            src = events.result() if m.source == "app_events" else load(spark, folder, m.source)
             m.run(spark, _first_source(m, src), t, True)
             n1 = tbl.read(spark, t).count()
             m.run(spark, src, t, False)
@@ -114,7 +130,11 @@ def build(spark: SparkSession, folder: str, models: list[Model], root: str) -> d
             LOG.exception("building %s failed", m.name)
             return m.name, (t, None, None, traceback.format_exc())
     with ThreadPoolExecutor(THREADS) as pool:
-        return dict(pool.map(one, models))
+        events = pool.submit(source)
+        built = dict(pool.map(one, models))
+    if shared and not events.exception():
+        events.result().unpersist()
+    return built
 
 
 def checks_report(spark: SparkSession, built: dict[str, tuple]) -> DataFrame:
