@@ -49,16 +49,24 @@ def funnel(src: DataFrame, *, approximate: bool = False) -> DataFrame:
 
     Step names match exactly (case and spaces count).  ``approximate`` uses
     HyperLogLog distinct counts (about 1% standard error), which need no
-    shuffle of distinct values.
+    shuffle of distinct values.  Exact distinct counts are taken one at a time
+    and put together by date: in one aggregation, Spark would copy every event
+    for each of them before the shuffle.
     """
-    distinct = (lambda c: F.approx_count_distinct(c, 0.01)) if approximate else F.count_distinct
-    return src.groupBy("event_date").agg(
-        distinct("event_id").cast("bigint").alias("num_events"),
-        distinct("user_id").cast("bigint").alias("num_users"),
+    by_date = src.groupBy("event_date")
+    ids = {"num_events": "event_id", "num_users": "user_id"}
+    measures = [
         *[F.count_if(F.col("event_name") == F.lit(step)).alias(name) for name, step in FUNNEL_STEPS.items()],
         money_sum("amount").alias("total_transaction_value"),
         F.max("event_timestamp").alias("last_event_time"),
-    )
+    ]
+    if approximate:
+        return by_date.agg(*[F.approx_count_distinct(c, 0.01).cast("bigint").alias(name) for name, c in ids.items()], *measures)
+    parts = by_date.agg(*measures)
+    columns = [*ids, *parts.columns[1:]]
+    for name, c in ids.items():
+        parts = parts.unionByName(by_date.agg(F.count_distinct(c).cast("bigint").alias(name)), allowMissingColumns=True)
+    return parts.groupBy("event_date").agg(*[F.max(c).alias(c) for c in columns])
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:

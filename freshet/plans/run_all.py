@@ -4,9 +4,9 @@ Each table is independent (own location, own source), so the builds run as
 concurrent Spark jobs from a small thread pool, like a project runner with
 several threads; one failing table is reported and does not stop the
 others.  Most of them keep events by date and user, so the raw events are
-brought into that order once for all.  After the incremental runs the
-declared unique and not-null tests run against the tables and their report is
-written as a table.
+brought into that order once for all.  The declared unique and not-null tests
+run against each table right after its incremental run, while others are still
+being built, and their report is written as a table.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.operators.checks import Check, run_checks
+from freshet.operators.checks import REPORT_SCHEMA, Check, run_checks
 from freshet.operators.select import arrived_before
 from freshet.plans import activity, customers, event_log, microbatch_log, sales
-from freshet.plans.common import FIRST_RUN, SECOND_RUN, prepare, union_all
+from freshet.plans.common import FIRST_RUN, SECOND_RUN, prepare
 from freshet.sources import table as tbl
 from freshet.sources.inputs import load
 from freshet.sources.table import Target
@@ -111,7 +111,7 @@ def _first_source(m: Model, src: DataFrame) -> DataFrame:
 
 
 def build(spark: SparkSession, folder: str, models: list[Model], root: str) -> dict[str, tuple]:
-    """Run each model twice into ``root/<name>``; returns {name: (target, rows 1, rows 2, error)}."""
+    """Run each model twice into ``root/<name>`` and test it; returns {name: (rows 1, rows 2, test report, error)}."""
     shared = sum(m.in_order for m in models) >= SHARED_FROM
 
     def source() -> DataFrame:
@@ -125,31 +125,33 @@ def build(spark: SparkSession, folder: str, models: list[Model], root: str) -> d
             m.run(spark, _first_source(m, src), t, True)
             n1 = tbl.read(spark, t).count()
             m.run(spark, src, t, False)
-            return m.name, (t, n1, tbl.read(spark, t).count(), None)
+            n2 = tbl.read(spark, t).count()
         except Exception:  # one failing table must not stop the others
             LOG.exception("building %s failed", m.name)
-            return m.name, (t, None, None, traceback.format_exc())
+            return m.name, (None, None, [], traceback.format_exc())
+        return m.name, (n1, n2, run_checks(spark, m.name, tbl.read(spark, t), TESTS.get(m.name, [])).collect(), None)
+
     with ThreadPoolExecutor(THREADS) as pool:
         events = pool.submit(source)
-        built = dict(pool.map(one, models))
-    if shared and not events.exception():
-        events.result().unpersist()
-    return built
+        try:
+            return dict(pool.map(one, models))
+        finally:
+            if shared and not events.exception():
+                events.result().unpersist()
 
 
-def checks_report(spark: SparkSession, built: dict[str, tuple]) -> DataFrame:
-    parts = [run_checks(spark, name, tbl.read(spark, built[name][0]), checks)
-             for name, checks in TESTS.items() if name in built and built[name][3] is None]
-    return union_all(parts)
+def write_report(spark: SparkSession, built: dict[str, tuple], path: str) -> None:
+    """Write the test reports of all tables, a row per test, as one table."""
+    rows = [row for _, _, report, _ in built.values() for row in report]
+    spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def incremental_run_all(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every maintained table after its first and incremental runs."""
     root = prepare(spark, "incremental_run_all").root
     built = build(spark, folder, MODELS, root)
-    report = checks_report(spark, built)
-    report.write.mode("overwrite").parquet(f"{root}/_tests")
-    rows = [(name, n1, n2) for name, (_, n1, n2, _) in built.items()]
+    write_report(spark, built, f"{root}/_tests")
+    rows = [(name, n1, n2) for name, (n1, n2, _, _) in built.items()]
     return spark.createDataFrame(rows, "model_name string, rows_run_1 bigint, rows_run_2 bigint")
 
 
@@ -160,7 +162,7 @@ def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     failed = [reason for *_, reason in built.values() if reason]
     if failed:
         raise RuntimeError("tables to be tested could not be built:\n" + "\n".join(failed))
-    checks_report(spark, built).write.mode("overwrite").parquet(f"{root}/_tests")
+    write_report(spark, built, f"{root}/_tests")
     return spark.read.parquet(f"{root}/_tests")
 
 

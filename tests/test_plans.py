@@ -60,3 +60,17 @@ def test_increments_stay_in_the_jvm(spark, small):
     for df in frames:
         text = plan(df)
         assert not any(node in text for node in PYTHON_NODES), text
+
+
+def test_funnel_counts_ids_without_copying_events(spark):
+    # Made-up events: a repeated id, a missing user and amount, and events without a date.
+    events = spark.createDataFrame(
+        [("a", "u", "view", "2026-03-01"), ("a", "u", "purchase", "2026-03-01"), ("b", None, "view", "2026-03-01"),
+         ("c", "u", "view", None), ("d", "v", "add_to_cart", None)],
+        "event_id string, user_id string, event_name string, day string",
+    ).selectExpr("event_id", "user_id", "event_name", "timestamp'2026-03-01 10:00:00' AS event_timestamp",
+                 "IF(event_id = 'a', 1.50BD, NULL) AS amount", "CAST(day AS date) AS event_date")
+    funnel = activity.funnel(events)
+    assert "Expand" not in plan(funnel)
+    got = {str(r["event_date"]): tuple(r)[1:7] for r in funnel.collect()}
+    assert got == {"2026-03-01": (2, 1, 1, 2, 0, 3), "None": (2, 2, 0, 1, 1, None)}
